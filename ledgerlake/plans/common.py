@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,10 @@ from ledgerlake.sources.rules import Rules, load_rules
 from ledgerlake.sources.tables import read_table
 
 
+# Reporting date the jobs run for when none is given.
+RUN_DATE = dt.date(2026, 12, 31)
+
+
 class Lake:
     """Tables under one root folder plus the building blocks most jobs share.
 
