@@ -6,10 +6,12 @@ DataFrame; the ``write_*`` jobs add the checks and writes of a production run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import finance, ledger
-from ledgerlake.plans.common import Lake
+from ledgerlake.operators import finance, fx, ledger, quality
+from ledgerlake.plans.common import RUN_DATE, Lake
 from ledgerlake.sources import sinks
 
 
@@ -59,3 +61,14 @@ def write_finance(spark: SparkSession, root: str, out: str) -> None:
     sinks.write_table(finance.gold_accounts(lk.accounts, lk.rules), f"{out}/gold_accounts")
     sinks.write_table(lk.monthly_actuals, f"{out}/actuals")
     sinks.write_fanout(finance.dashboard_extracts(lk.gold_ledger), f"{out}/dashboards/gold_pl")
+
+
+def fx_rate_select(spark: SparkSession, root: str) -> DataFrame:
+    """The USD to CAD rate chosen from landed provider quotes."""
+    lk = Lake(spark, root)
+    return fx.fx_rate_select(lk.table("fx_quotes"), lk.rules)
+
+
+def reporting_windows(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Ledger dates tagged with quarter, time-refresh window and bank lookback year."""
+    return quality.reporting_windows(Lake(spark, root).table("ledger_detail"), as_of)
