@@ -38,37 +38,35 @@ def resolve_parents(outline: DataFrame) -> DataFrame:
     return outline.join(resolved, "row_no", "left")
 
 
-def outline_paths(outline: DataFrame, max_depth: int = 16) -> DataFrame:
+def outline_paths(outline: DataFrame, max_depth: int = 8) -> DataFrame:
     """Root-to-node label paths (root excluded) for every node that reaches the root.
 
-    Returns ``row_no, child, path array<string>``.  Each node climbs its parent chain
-    through ``max_depth`` lookups into the (small, fixed) outline; the lookups are
-    chained broadcast joins in one stage, with no repeated pass per level.  A chain
-    longer than ``max_depth`` fails the job rather than being cut short.
+    Returns ``row_no, child, path array<string>``.  Each node's parent chain is
+    followed through ``max_depth`` lookups into the (small, fixed) outline, written as
+    one statement of chained left joins: Spark analyses it once and runs the lookups as
+    broadcast joins in a single stage.  A chain longer than ``max_depth`` fails the job
+    rather than being cut short.
     """
     nodes = resolve_parents(outline)
-    root = nodes.agg(F.min("row_no").alias("root_row")).withColumn("one", F.lit(1))
-    up = nodes.select(F.col("row_no").alias("up"), F.col("child").alias("up_child"),
-                      F.col("parent_row").alias("up_next"))
-    cur = (nodes.withColumn("one", F.lit(1)).join(root, "one")
-           .select("row_no", "child", "root_row",
-                   F.when(F.col("row_no") == F.col("root_row"), F.lit(None).cast("long"))
-                    .otherwise(F.col("parent_row")).alias("up"),
-                   F.when(F.col("row_no") == F.col("root_row"), F.array().cast("array<string>"))
-                    .otherwise(F.array("child")).alias("rev")))
-    for _ in range(max_depth):
-        at_root = F.col("up") == F.col("root_row")
-        cur = (cur.join(up, "up", "left")
-               .select("row_no", "child", "root_row",
-                       F.when(F.col("up").isNull() | at_root, F.col("up")).otherwise(F.col("up_next")).alias("up"),
-                       F.when(F.col("up").isNull() | at_root, F.col("rev"))
-                        .otherwise(F.concat("rev", F.array("up_child"))).alias("rev")))
-    reached = (F.col("row_no") == F.col("root_row")) | (F.col("up") == F.col("root_row"))
-    too_deep = F.col("up").isNotNull() & ~reached
-    return (cur.where(reached | too_deep)
+    hops = range(1, max_depth + 1)
+    joins = "\n".join(f"LEFT JOIN {{nodes}} n{k} ON n{k}.row_no = n{k - 1}.parent_row" for k in hops)
+    rows = ", ".join(f"n{k}.row_no" for k in range(max_depth + 1))
+    labels = ", ".join(f"n{k}.child" for k in range(max_depth + 1))
+    chains = outline.sparkSession.sql(
+        f"""SELECT n0.row_no, n0.child, array({rows}) AS chain_rows, array({labels}) AS chain_labels,
+                   n{max_depth}.parent_row AS beyond,
+                   (SELECT min(row_no) FROM {{nodes}}) AS root_row
+            FROM {{nodes}} n0
+            {joins}""",
+        nodes=nodes)
+    at_root = F.array_position("chain_rows", F.col("root_row"))
+    too_deep = (at_root == 0) & F.col("beyond").isNotNull()
+    path = F.reverse(F.slice("chain_labels", 1, at_root - 1))
+    return (chains.where((at_root > 0) | too_deep)
             .select("row_no", "child",
                     F.when(too_deep, F.raise_error(F.lit(f"outline deeper than {max_depth} levels")))
-                     .otherwise(F.reverse("rev")).alias("path")))
+                     .when(at_root == 1, F.array().cast("array<string>"))
+                     .otherwise(path).alias("path")))
 
 
 def account_classification(outline: DataFrame, rules: Rules) -> DataFrame:

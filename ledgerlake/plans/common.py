@@ -43,7 +43,9 @@ class Lake:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return entities.silver_accounts(self.table("entity_records"), self.account_classification)
+        """The account dimension.  It is small and fixed in size but used by several
+        joins of one job, so it is cached once rather than derived per use."""
+        return entities.silver_accounts(self.table("entity_records"), self.account_classification).cache()
 
     @cached_property
     def ledger_sign_fx(self) -> DataFrame:
