@@ -63,7 +63,7 @@ def txn_account_map(documents: DataFrame, entity_records: DataFrame) -> DataFram
     for c in cands[1:]:
         allc = allc.unionByName(c)
     best = allc.groupBy("TxnId").agg(
-        F.min_by(F.struct("TxnType", "AccID"), F.struct("priority", "line_pos", "AccID")).alias("w"))
+        F.min_by(F.struct("TxnType", "AccID"), F.struct("priority", "line_pos", "AccID", "TxnType")).alias("w"))
     return best.select("TxnId", "w.TxnType", "w.AccID")
 
 
