@@ -91,13 +91,43 @@ def local_wall_clock(text: str | Column) -> Column:
 
 # --- rules as expressions ----------------------------------------------------------
 
-def remap(value: str | Column, mapping: Mapping[str, str]) -> Column:
-    """Exact single-pass replacement; values without an entry pass through unchanged."""
-    v = col(value)
+def sql_name(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value: str | int | float | None) -> str:
+    """A value as an SQL literal (strings quoted and escaped)."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_map(mapping: Mapping[str, str | int]) -> str:
+    return "map(" + ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in mapping.items()) + ")"
+
+
+def remap_sql(value_sql: str, mapping: Mapping[str, str]) -> str:
+    """SQL text of an exact single-pass replacement of ``value_sql`` by ``mapping``."""
     if not mapping:
-        return v
-    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return F.coalesce(F.try_element_at(lookup, v), v)
+        return value_sql
+    return f"coalesce(try_element_at({sql_map(mapping)}, {value_sql}), {value_sql})"
+
+
+def remap(value: str, mapping: Mapping[str, str]) -> Column:
+    """Exact single-pass replacement of column ``value``; unmapped values pass through.
+
+    Rule lookups are generated as one SQL expression (a literal map), so a rule set of
+    any size costs one expression, no join and no shuffle.
+    """
+    return F.expr(remap_sql(sql_name(value), mapping))
+
+
+def strip_blanks_sql(value_sql: str) -> str:
+    """SQL text trimming leading and trailing white space of any kind."""
+    return f"regexp_replace({value_sql}, '^\\\\s+|\\\\s+$', '')"
 
 
 def first_match(cases: Iterable[tuple[Column, Column | str]], default: Column | str | None) -> Column:

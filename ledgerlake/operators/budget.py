@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.classify import commodity, pillar
-from ledgerlake.functions.columns import MONEY, RATE, null_if_text_none, prefixed, remap
-from ledgerlake.operators.finance import BUDGET_ACTUAL_COLUMNS, strip_blanks
+from ledgerlake.functions.columns import MONEY, RATE, null_if_text_none, prefixed, remap_sql, strip_blanks_sql
+from ledgerlake.operators.finance import BUDGET_ACTUAL_COLUMNS
 from ledgerlake.sources.rules import Rules
 from ledgerlake.sources.tables import BUDGET_MONTHS
 
@@ -38,11 +38,11 @@ def budget_rows(budget_wide: DataFrame, entity_records: DataFrame, rules: Rules,
             .where(F.col("amount").isNotNull() & (F.col("amount") != 0)))
     fx = F.lit(Decimal(rate if rate is not None else rules.stored_rate)).cast(RATE)
     is_usd = F.col("Currency") == "USD"
-    acc_num = F.concat(F.split_part("Account", F.lit(" "), F.lit(1)),
-                       F.split_part("Account", F.lit(" "), F.lit(2)))
+    acc_num = "concat(split_part(`Account`, ' ', 1), split_part(`Account`, ' ', 2))"
+    location = strip_blanks_sql(remap_sql("`Location`", rules.mapping("location.budgets")))
     shaped = long.select(
-        strip_blanks(remap("Location", rules.mapping("location.budgets"))).alias("Location"),
-        remap(acc_num, rules.mapping("accnum_reroute")).alias("AccNum"),
+        F.expr(location).alias("Location"),
+        F.expr(remap_sql(acc_num, rules.mapping("accnum_reroute"))).alias("AccNum"),
         F.regexp_extract("source_file", r"(\d+)", 1).cast("int").alias("FiscalYear"),
         "Month",
         F.lit("Budget").alias("DataType"),

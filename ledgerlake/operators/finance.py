@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.classify import commodity, pillar
-from ledgerlake.functions.columns import MONEY, RATE, col, fiscal_year, month_name, remap
+from ledgerlake.functions.classify import commodity, pillar, pillar_sql
+from ledgerlake.functions.columns import (MONEY, RATE, fiscal_year, month_name, remap_sql, sql_map, sql_name,
+                                          strip_blanks_sql)
 from ledgerlake.sources.rules import Rules
 from ledgerlake.operators.ledger import SIGN_FX_COLUMNS
 
@@ -29,34 +30,33 @@ BUDGET_ACTUAL_COLUMNS = [
 DASHBOARDS = ("Produce", "Grain", "Cattle", "Seed")
 
 
-def strip_blanks(c: str | Column) -> Column:
+def strip_blanks(c: str) -> Column:
     """Trim leading and trailing white space of any kind (not only spaces)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.expr(strip_blanks_sql(sql_name(c)))
 
 
-def standard_location(corp: str | Column, location: str | Column, rules: Rules) -> tuple[Column, Column]:
-    """``(LocationRaw, Location)`` of a ledger location.
+def standard_location_sql(corp: str, location: str, rules: Rules) -> tuple[str, str]:
+    """SQL text of ``(LocationRaw, Location)`` for a ledger location.
 
     ``LocationRaw`` is the corp's forced location if it has one, else the location.
     ``Location`` is that with NULL as ``Missing``, remapped once by the ledger location
     map, then trimmed.
     """
     forced = rules.mapping("forced_location")
-    raw = col(location)
+    raw = sql_name(location)
     if forced:
-        raw = F.coalesce(F.try_element_at(
-            F.create_map(*[F.lit(x) for kv in forced.items() for x in kv]), col(corp)), raw)
-    std = strip_blanks(remap(F.coalesce(raw, F.lit("Missing")), rules.mapping("location.ledger")))
+        raw = f"coalesce(try_element_at({sql_map(forced)}, {sql_name(corp)}), {raw})"
+    std = strip_blanks_sql(remap_sql(f"coalesce({raw}, 'Missing')", rules.mapping("location.ledger")))
     return raw, std
 
 
 def location_pillars(ledger: DataFrame, rules: Rules) -> DataFrame:
     """Distinct P&L ``(Corp, Location)`` pairs with the standardized location and pillar."""
     pairs = ledger.where(F.col("Report") == "PL").select("Corp", "Location").distinct()
-    raw, std = standard_location("Corp", "Location", rules)
+    raw, std = standard_location_sql("Corp", "Location", rules)
     return pairs.select(
-        "Corp", F.col("Location").alias("SourceLocation"), raw.alias("LocationRaw"),
-        std.alias("Location")).withColumn("Pillar", pillar("Location", rules))
+        "Corp", F.col("Location").alias("SourceLocation"), F.expr(raw).alias("LocationRaw"),
+        F.expr(std).alias("Location"), F.expr(pillar_sql(std, rules)).alias("Pillar"))
 
 
 def display_negated_accounts(accounts: DataFrame) -> DataFrame:
@@ -68,22 +68,23 @@ def gold_finance_ledger(converted: DataFrame, accounts: DataFrame, rules: Rules)
     """Classified gold P&L from the sign-adjusted, converted ledger.
 
     Adds the fiscal calendar, standardized location and pillar, reroutes ``AccID``
-    and derives ``AmountDisplay`` (costs shown positive).
+    and derives ``AmountDisplay`` (costs shown positive), in one projection after a
+    lookup of the accounts whose costs are shown positive.
     """
-    raw, std = standard_location("Corp", "Location", rules)
-    pl = (converted.where(F.col("Report") == "PL")
-          .withColumn("LocationRaw", raw)
-          .withColumn("Location", std)
-          .withColumn("FiscalYear", fiscal_year("TransactionDate"))
-          .withColumn("Month", month_name("TransactionDate"))
-          .withColumn("Pillar", pillar(F.col("Location"), rules))
-          .withColumn("AccID", remap("AccID", rules.mapping("accid_reroute"))))
+    raw, std = standard_location_sql("Corp", "Location", rules)
+    rerouted = remap_sql(sql_name("AccID"), rules.mapping("accid_reroute"))
+    pl = converted.where(F.col("Report") == "PL").select(
+        *[c for c in converted.columns if c not in ("Location", "AccID")],
+        F.expr(std).alias("Location"), F.expr(raw).alias("LocationRaw"), F.expr(rerouted).alias("AccID"))
     flipped = pl.join(display_negated_accounts(accounts), "AccID", "left")
-    return (flipped
-            .withColumn("AmountDisplay",
-                        F.when(F.col("_flip"), -F.col("AmountCAD")).otherwise(F.col("AmountCAD")).cast(MONEY))
-            .withColumn("record_type", F.lit("ORIGINAL"))
-            .select(*GOLD_COLUMNS))
+    columns = {
+        "FiscalYear": fiscal_year("TransactionDate"),
+        "Month": month_name("TransactionDate"),
+        "Pillar": F.expr(pillar_sql(sql_name("Location"), rules)),
+        "AmountDisplay": F.when(F.col("_flip"), -F.col("AmountCAD")).otherwise(F.col("AmountCAD")).cast(MONEY),
+        "record_type": F.lit("ORIGINAL"),
+    }
+    return flipped.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in GOLD_COLUMNS])
 
 
 def gold_accounts(accounts: DataFrame, rules: Rules) -> DataFrame:
@@ -98,15 +99,16 @@ def monthly_sum(gold: DataFrame, rules: Rules, first_fiscal_year: int = 2021) ->
     so a location holding a large share of rows costs no more than its group count.
     """
     keys = ["Location", "AccNum", "FiscalYear", "Month", "AccID"]
-    filtered = gold.where(F.col("FiscalYear") >= first_fiscal_year)
+    keep = F.col("FiscalYear") >= first_fiscal_year
     for k in keys:
-        filtered = filtered.where(F.col(k).isNotNull())
+        keep = keep & F.col(k).isNotNull()
+    filtered = gold.where(keep)
     summed = filtered.groupBy(*keys).agg(F.sum("AmountDisplay").cast(MONEY).alias("AmountCAD"))
     return summed.select(
         "Location", "AccNum", "AccID", "FiscalYear", "Month",
         F.lit("Actual").alias("DataType"), "AmountCAD",
         F.lit(None).cast(RATE).alias("FXRate"),
-        pillar(F.col("Location"), rules).alias("Pillar"))
+        pillar("Location", rules).alias("Pillar"))
 
 
 def dashboard_extracts(gold: DataFrame, dashboards: tuple[str, ...] = DASHBOARDS) -> DataFrame:

@@ -8,93 +8,85 @@ nodes (``<corp> <6 digits> <name>``) are classified by the first levels of their
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from ledgerlake.functions.columns import sql_literal
 from ledgerlake.sources.rules import Rules
 
 ACCOUNT_LABEL = r"^([^ ]*) ([0-9]{6}) (.*)$"
 
 
-def resolve_parents(outline: DataFrame) -> DataFrame:
-    """Add ``parent_row``: the nearest earlier row whose ``child`` equals this ``parent``.
+def classification_sql(max_depth: int, corps: list[str]) -> str:
+    """One statement classifying the outline's accounts.
 
-    Labels and references are put on one ordered stream per label; each reference takes
-    the last definition seen before it.  No pairs of rows are formed, so a label with
-    many children costs one sorted pass.
+    Parents: labels and references share one stream per label, ordered by row; each
+    reference takes the last definition before it (no pairs of rows are formed).
+    Paths: each node's parent chain is followed through ``max_depth`` lookups (chained
+    broadcast joins into the small outline, analysed and run once); a longer chain
+    fails the job rather than being cut short.
     """
-    defs = outline.select(F.col("child").alias("label"), F.col("row_no").alias("pos"),
-                          F.lit(1).alias("kind"), F.col("row_no").alias("def_row"),
-                          F.lit(None).cast("long").alias("ref_row"))
-    refs = outline.where(F.col("parent").isNotNull()).select(
-        F.col("parent").alias("label"), F.col("row_no").alias("pos"), F.lit(0).alias("kind"),
-        F.lit(None).cast("long").alias("def_row"), F.col("row_no").alias("ref_row"))
-    w = (Window.partitionBy("label").orderBy("pos", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    resolved = (defs.unionByName(refs)
-                .withColumn("parent_row", F.last("def_row", ignorenulls=True).over(w))
-                .where(F.col("kind") == 0)
-                .select(F.col("ref_row").alias("row_no"), "parent_row"))
-    return outline.join(resolved, "row_no", "left")
-
-
-def outline_paths(outline: DataFrame, max_depth: int = 8) -> DataFrame:
-    """Root-to-node label paths (root excluded) for every node that reaches the root.
-
-    Returns ``row_no, child, path array<string>``.  Each node's parent chain is
-    followed through ``max_depth`` lookups into the (small, fixed) outline, written as
-    one statement of chained left joins: Spark analyses it once and runs the lookups as
-    broadcast joins in a single stage.  A chain longer than ``max_depth`` fails the job
-    rather than being cut short.
-    """
-    nodes = resolve_parents(outline)
     hops = range(1, max_depth + 1)
-    joins = "\n".join(f"LEFT JOIN {{nodes}} n{k} ON n{k}.row_no = n{k - 1}.parent_row" for k in hops)
+    joins = "\n".join(f"LEFT JOIN nodes n{k} ON n{k}.row_no = n{k - 1}.parent_row" for k in hops)
     rows = ", ".join(f"n{k}.row_no" for k in range(max_depth + 1))
     labels = ", ".join(f"n{k}.child" for k in range(max_depth + 1))
-    chains = outline.sparkSession.sql(
-        f"""SELECT n0.row_no, n0.child, array({rows}) AS chain_rows, array({labels}) AS chain_labels,
-                   n{max_depth}.parent_row AS beyond,
-                   (SELECT min(row_no) FROM {{nodes}}) AS root_row
-            FROM {{nodes}} n0
-            {joins}""",
-        nodes=nodes)
-    at_root = F.array_position("chain_rows", F.col("root_row"))
-    too_deep = (at_root == 0) & F.col("beyond").isNotNull()
-    path = F.reverse(F.slice("chain_labels", 1, at_root - 1))
-    return (chains.where((at_root > 0) | too_deep)
-            .select("row_no", "child",
-                    F.when(too_deep, F.raise_error(F.lit(f"outline deeper than {max_depth} levels")))
-                     .when(at_root == 1, F.array().cast("array<string>"))
-                     .otherwise(path).alias("path")))
+    corp_list = ", ".join(sql_literal(c) for c in corps) or "NULL"
+    label = sql_literal(ACCOUNT_LABEL).replace("{", "{{").replace("}", "}}")
+    return f"""
+WITH stream AS (
+  SELECT child AS label, row_no AS pos, 1 AS kind, row_no AS def_row, CAST(NULL AS BIGINT) AS ref_row
+  FROM {{outline}}
+  UNION ALL
+  SELECT parent, row_no, 0, CAST(NULL AS BIGINT), row_no FROM {{outline}} WHERE parent IS NOT NULL
+),
+parents AS (
+  SELECT ref_row AS row_no, parent_row FROM (
+    SELECT kind, ref_row,
+           last(def_row, true) OVER (PARTITION BY label ORDER BY pos, kind
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS parent_row
+    FROM stream) WHERE kind = 0
+),
+nodes AS (
+  SELECT o.row_no, o.child, p.parent_row FROM {{outline}} o LEFT JOIN parents p ON o.row_no = p.row_no
+),
+chains AS (
+  SELECT n0.row_no, n0.child, array({rows}) AS chain_rows, array({labels}) AS chain_labels,
+         n{max_depth}.parent_row AS beyond, (SELECT min(row_no) FROM nodes) AS root_row
+  FROM nodes n0
+  {joins}
+),
+placed AS (
+  SELECT row_no, child, array_position(chain_rows, root_row) AS at_root, chain_labels, beyond FROM chains
+),
+paths AS (
+  SELECT row_no, child,
+         CASE WHEN at_root = 0 THEN raise_error('outline deeper than {max_depth} levels')
+              WHEN at_root = 1 THEN CAST(array() AS ARRAY<STRING>)
+              ELSE reverse(slice(chain_labels, 1, CAST(at_root - 1 AS INT))) END AS path
+  FROM placed WHERE at_root > 0 OR beyond IS NOT NULL
+),
+accounts AS (
+  SELECT row_no, path, regexp_extract(child, {label}, 1) AS corp, regexp_extract(child, {label}, 2) AS digits
+  FROM paths WHERE child RLIKE {label}
+),
+classified AS (
+  SELECT concat(corp, digits) AS AccNum, get(path, 0) AS AccountingType, get(path, 1) AS ProfitType,
+         get(path, 2) AS Category,
+         CASE WHEN size(path) = 4 OR contains(get(path, 3), corp) THEN NULL ELSE get(path, 3) END AS Subcategory,
+         row_no
+  FROM accounts
+  WHERE corp IN ({corp_list}) AND size(path) >= 4 AND NOT exists(path, s -> contains(s, 'DNU'))
+)
+SELECT AccNum, w.AccountingType, w.ProfitType, w.Category, w.Subcategory, w.row_no
+FROM (SELECT AccNum, max_by(struct(AccountingType, ProfitType, Category, Subcategory, row_no), row_no) AS w
+      FROM classified GROUP BY AccNum)"""
 
 
-def account_classification(outline: DataFrame, rules: Rules) -> DataFrame:
+def account_classification(outline: DataFrame, rules: Rules, max_depth: int = 8) -> DataFrame:
     """One row per account number with its accounting type, profit type, category and
-    subcategory taken from the outline path; the highest ``row_no`` wins a repeat."""
-    corps = rules.corps
-    paths = outline_paths(outline)
-    corp = F.regexp_extract("child", ACCOUNT_LABEL, 1)
-    digits = F.regexp_extract("child", ACCOUNT_LABEL, 2)
-    seg4 = F.get(F.col("path"), 3)
-    accounts = (
-        paths.where(F.col("child").rlike(ACCOUNT_LABEL))
-        .withColumn("corp", corp)
-        .where(F.col("corp").isin(corps))
-        .where(F.size("path") >= 4)
-        .where(~F.exists("path", lambda s: s.contains("DNU")))
-        .select(
-            F.concat(F.col("corp"), digits).alias("AccNum"),
-            F.get(F.col("path"), 0).alias("AccountingType"),
-            F.get(F.col("path"), 1).alias("ProfitType"),
-            F.get(F.col("path"), 2).alias("Category"),
-            F.when((F.size("path") == 4) | seg4.contains(F.col("corp")), F.lit(None).cast("string"))
-             .otherwise(seg4).alias("Subcategory"),
-            "row_no",
-        )
-    )
-    best = accounts.groupBy("AccNum").agg(
-        F.max_by(F.struct("AccountingType", "ProfitType", "Category", "Subcategory", "row_no"),
-                 F.col("row_no")).alias("w"))
-    return best.select("AccNum", "w.AccountingType", "w.ProfitType", "w.Category",
-                       "w.Subcategory", "w.row_no")
+    subcategory taken from the outline path; the highest ``row_no`` wins a repeat.
+
+    A path is the labels from below the root down to the account; paths with a ``DNU``
+    label or fewer than four labels are left out.  The fourth label is the subcategory
+    unless it is the account itself or names the account's corp.
+    """
+    return outline.sparkSession.sql(classification_sql(max_depth, rules.corps), outline=outline)

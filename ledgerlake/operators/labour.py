@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.classify import pillar
-from ledgerlake.functions.columns import contains_ci, pay_period_name, remap
+from ledgerlake.functions.classify import pillar_sql
+from ledgerlake.functions.columns import (contains_ci, pay_period_name, remap_sql, sql_map, sql_name,
+                                          strip_blanks_sql)
 from ledgerlake.operators.allocation import fail_when_any
-from ledgerlake.operators.finance import strip_blanks
 from ledgerlake.sources.rules import Rules
 
 PERIODS_PER_YEAR = 26
@@ -31,10 +31,10 @@ SUMMARY_COLUMNS = ["level", "Mode", "Location", "PPName", "Pillar", "FiscalYear"
 
 def location_units(site_inputs: DataFrame, rules: Rules) -> DataFrame:
     """Units per location: trimmed, renamed by the units location map, with pillar."""
-    loc = remap(strip_blanks("location"), rules.mapping("location.units"))
+    loc = remap_sql(strip_blanks_sql("`location`"), rules.mapping("location.units"))
     return (site_inputs.where(F.col("sheet") == "units")
-            .select(loc.alias("Location"), F.col("unit").alias("Unit"))
-            .withColumn("Pillar", pillar("Location", rules)))
+            .select(F.expr(loc).alias("Location"), F.col("unit").alias("Unit"),
+                    F.expr(pillar_sql(loc, rules)).alias("Pillar")))
 
 
 def unit_rollup(units: DataFrame, rules: Rules) -> DataFrame:
@@ -69,13 +69,13 @@ def calendar_days(calendar: DataFrame) -> DataFrame:
         F.col("PP").alias("PPNum"), "Cycle", pay_period_name("Cycle", "PP").alias("PPName"))
 
 
-def offset_days(location: str | Column, rules: Rules) -> Column:
+def offset_days(location: str, rules: Rules) -> Column:
+    """Days to shift a row's date back before finding its pay period, by location."""
     offsets = {k: int(v) for k, v in rules.mapping("period_offset_days").items()}
-    default = F.lit(rules.default_offset_days)
+    default = str(rules.default_offset_days)
     if not offsets:
-        return default
-    lookup = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(lookup, F.col(location) if isinstance(location, str) else location), default)
+        return F.expr(default)
+    return F.expr(f"coalesce(try_element_at({sql_map(offsets)}, {sql_name(location)}), {default})")
 
 
 def assign_pay_periods(rows: DataFrame, calendar: DataFrame, rules: Rules, date_col: str) -> DataFrame:

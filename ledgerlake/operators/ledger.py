@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import MONEY, RATE, prefixed
+from ledgerlake.functions.columns import MONEY, RATE, prefixed, sql_map
 from ledgerlake.sources.rules import Rules
 from ledgerlake.sources.tables import LEDGER_COLUMNS
 
@@ -51,19 +51,13 @@ def fx_convert(df: DataFrame, rules: Rules, rate: Decimal | None = None,
     is_us = F.col("Corp").isin(rules.us_corps)
     return df.select(
         "*",
-        F.try_element_at(_country_map(rules), F.col("Corp")).alias("Country"),
+        F.expr(f"try_element_at({sql_map(rules.mapping('country'))}, `Corp`)" if rules.mapping("country")
+               else "CAST(NULL AS STRING)").alias("Country"),
         F.when(is_us, (F.col(amount) * fx).cast(MONEY)).otherwise(F.col(amount)).alias("AmountCAD"),
         fx.alias("FXRate"),
     )
 
 
-def _country_map(rules: Rules):
-    pairs = rules.mapping("country")
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
-
-
 def ledger_sign_fx(ledger: DataFrame, entity_records: DataFrame, rules: Rules,
                    rate: Decimal | None = None) -> DataFrame:
     """Every stored ledger row with its sign-adjusted and CAD amounts, country and rate."""
