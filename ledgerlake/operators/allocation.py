@@ -127,17 +127,14 @@ def class_label(rules: Rules) -> Column:
     return first_match(cases, F.lit(None).cast("string"))
 
 
-def mixed_site_rows(gold: DataFrame, rules: Rules) -> DataFrame:
-    return gold.where(F.col("Location").isin(rules.mixed_sites)).withColumn("_label", class_label(rules))
-
-
 def _prefixed_memo(prefix: Column | str) -> Column:
     p = prefix if isinstance(prefix, Column) else F.lit(prefix)
     return F.concat(p, F.col("Memo"))
 
 
-def _leg(record_type: str, source: str, location: Column, pillar_col: Column, memo: Column,
-         split_perc: Column, amounts: dict[str, Column]) -> Column:
+def _leg(record_type: str | None, source: str | None, location: Column, pillar_col: Column, memo: Column,
+         split_perc: Column, amounts: dict[str, Column], split_source: Column) -> Column:
+    """One output row of the allocation as a struct (gold columns plus lineage)."""
     fields = []
     for c in GOLD_COLUMNS:
         if c == "Location":
@@ -146,13 +143,15 @@ def _leg(record_type: str, source: str, location: Column, pillar_col: Column, me
             fields.append(pillar_col.alias(c))
         elif c == "Memo":
             fields.append(memo.alias(c))
-        elif c == "record_type":
+        elif c == "record_type" and record_type is not None:
             fields.append(F.lit(record_type).alias(c))
         elif c in amounts:
             fields.append(amounts[c].cast(MONEY).alias(c))
         else:
             fields.append(F.col(c).alias(c))
-    fields += [F.lit(source).alias("classification_source"), split_perc.cast("double").alias("split_perc")]
+    fields += [F.lit(source).cast("string").alias("classification_source"),
+               split_perc.cast("double").alias("split_perc"),
+               F.col("_site").alias("_site"), split_source.alias("_split_source")]
     return F.struct(*fields)
 
 
@@ -160,19 +159,6 @@ def _suffix_pillar(suffix: Column) -> Column:
     return first_match([(suffix == s, p) for s, p in SUFFIX_PILLARS.items()], F.lit(None).cast("string"))
 
 
-def class_redirect(gold: DataFrame, rules: Rules) -> DataFrame:
-    """Labelled mixed-site rows redirected to their operation, offset at the source."""
-    rows = mixed_site_rows(gold, rules).where(F.col("_label").isNotNull())
-    same = {c: F.col(c) for c in AMOUNT_COLUMNS}
-    negated = {c: -F.col(c) for c in AMOUNT_COLUMNS}
-    direct = _leg("CLASS_DIRECT", "CLASS_LABEL",
-                  F.concat(F.col("Location"), F.lit(" "), F.col("_label")),
-                  _suffix_pillar(F.col("_label")), _prefixed_memo("Class Direct-"), F.lit(1.0), same)
-    offset = _leg("CLASS_OFFSET", "CLASS_LABEL", F.col("Location"), F.col("Pillar"),
-                  _prefixed_memo("Class Offset-"), F.lit(-1.0), negated)
-    return rows.select(F.inline(F.array(direct, offset))).select(*ALLOCATION_COLUMNS)
-
-
 def site_shares(shares: DataFrame) -> DataFrame:
     """One row per site with its cow-calf and feedlot shares."""
     return (shares.withColumn("_suffix", F.when(F.col("Location").endswith(COW_CALF), COW_CALF)
@@ -182,54 +168,90 @@ def site_shares(shares: DataFrame) -> DataFrame:
                  F.max(F.when(F.col("_suffix") == FEEDLOT, F.col("share"))).alias("_hd")))
 
 
-def inventory_split(gold: DataFrame, shares: DataFrame, rules: Rules) -> DataFrame:
-    """Unlabelled mixed-site rows split by inventory share, offset at the source.
+def allocate(gold: DataFrame, shares: DataFrame, rules: Rules) -> DataFrame:
+    """The gold P&L with every allocation row, produced in one pass over the ledger.
+
+    Each gold row yields itself (``ORIGINAL``).  At a mixed site, a row whose class
+    names an operation also yields a ``CLASS_DIRECT`` copy at that operation and a
+    negated ``CLASS_OFFSET`` at the source; an unlabelled row yields two
+    ``SYNTHETIC_SPLIT`` legs scaled by the site's inventory shares (the cow-calf leg
+    rounded to 4 places, the feedlot leg taking the remainder, so the legs add up
+    exactly) and a negated ``SYNTHETIC_OFFSET``.  A missing share fails the job.
 
-    The cow-calf leg is the amount times its share, rounded to the cent's hundredth;
-    the feedlot leg takes the remainder, so the legs add up exactly.  A missing share
-    fails the job.
+    Besides the allocation columns, ``_site`` names the mixed site a row belongs to and
+    ``_split_source`` marks the originals that were split; both feed reconciliation.
     """
-    rows = (mixed_site_rows(gold, rules).where(F.col("_label").isNull())
+    at_site = F.col("Location").isin(rules.mixed_sites)
+    rows = (gold.withColumn("_label", F.when(at_site, class_label(rules)))
+            .withColumn("_site", F.when(at_site, F.col("Location")))
             .join(site_shares(shares), "Location", "left"))
-    missing = F.col("_cc").isNull() | F.col("_hd").isNull()
+    labelled = at_site & F.col("_label").isNotNull()
+    unlabelled = at_site & F.col("_label").isNull()
+    missing = unlabelled & (F.col("_cc").isNull() | F.col("_hd").isNull())
     rows = rows.withColumn("_cc", F.when(missing, F.raise_error(F.lit("missing inventory share for a mixed site")))
                            .otherwise(F.col("_cc")))
+    same = {c: F.col(c) for c in AMOUNT_COLUMNS}
+    negated = {c: -F.col(c) for c in AMOUNT_COLUMNS}
     cc_amounts = {c: (F.col(c) * F.col("_cc")).cast(MONEY) for c in AMOUNT_COLUMNS}
     hd_amounts = {c: F.col(c) - cc_amounts[c] for c in AMOUNT_COLUMNS}
-    negated = {c: -F.col(c) for c in AMOUNT_COLUMNS}
+    no = F.lit(False)
 
     def split_memo(share: Column) -> Column:
         return F.concat(F.lit("Split "), F.format_string("%.2f", share * 100), F.lit("%-"), F.col("Memo"))
 
-    legs = F.array(
-        _leg("SYNTHETIC_SPLIT", "CATTLE_INVENTORY",
-             F.concat(F.col("Location"), F.lit(" " + COW_CALF)), F.lit(SUFFIX_PILLARS[COW_CALF]),
-             split_memo(F.col("_cc")), F.col("_cc"), cc_amounts),
-        _leg("SYNTHETIC_SPLIT", "CATTLE_INVENTORY",
-             F.concat(F.col("Location"), F.lit(" " + FEEDLOT)), F.lit(SUFFIX_PILLARS[FEEDLOT]),
-             split_memo(F.col("_hd")), F.col("_hd"), hd_amounts),
-        _leg("SYNTHETIC_OFFSET", "CATTLE_INVENTORY", F.col("Location"), F.col("Pillar"),
-             _prefixed_memo("Offset-"), F.lit(-1.0), negated),
-    )
-    return rows.select(F.inline(legs)).select(*ALLOCATION_COLUMNS)
-
-
-def allocation_reconcile(spark: SparkSession, gold: DataFrame, split: DataFrame, rules: Rules) -> DataFrame:
-    """Per mixed site: split parts add up to the originals and the source nets to zero."""
-    originals = (mixed_site_rows(gold, rules).where(F.col("_label").isNull())
-                 .groupBy(F.col("Location").alias("site"))
-                 .agg(F.sum("AmountDisplay").alias("original")))
-    site_of = F.create_map(*[F.lit(x) for loc, (site, _) in split_locations(rules).items() for x in (loc, site)])
-    parts = (split.withColumn("site", F.when(F.col("record_type") == "SYNTHETIC_SPLIT",
-                                             F.try_element_at(site_of, F.col("Location")))
-                              .otherwise(F.col("Location")))
-             .groupBy("site")
-             .agg(F.sum(F.when(F.col("record_type") == "SYNTHETIC_SPLIT", F.col("AmountDisplay"))).alias("split_total"),
-                  F.sum(F.when(F.col("record_type") == "SYNTHETIC_OFFSET", F.col("AmountDisplay"))).alias("offsets")))
+    original = _leg(None, None, F.col("Location"), F.col("Pillar"), F.col("Memo"),
+                    F.lit(None), same, unlabelled)
+    direct = _leg("CLASS_DIRECT", "CLASS_LABEL", F.concat(F.col("Location"), F.lit(" "), F.col("_label")),
+                  _suffix_pillar(F.col("_label")), _prefixed_memo("Class Direct-"), F.lit(1.0), same, no)
+    class_offset = _leg("CLASS_OFFSET", "CLASS_LABEL", F.col("Location"), F.col("Pillar"),
+                        _prefixed_memo("Class Offset-"), F.lit(-1.0), negated, no)
+    split_cc = _leg("SYNTHETIC_SPLIT", "CATTLE_INVENTORY", F.concat(F.col("Location"), F.lit(" " + COW_CALF)),
+                    F.lit(SUFFIX_PILLARS[COW_CALF]), split_memo(F.col("_cc")), F.col("_cc"), cc_amounts, no)
+    split_hd = _leg("SYNTHETIC_SPLIT", "CATTLE_INVENTORY", F.concat(F.col("Location"), F.lit(" " + FEEDLOT)),
+                    F.lit(SUFFIX_PILLARS[FEEDLOT]), split_memo(F.col("_hd")), F.col("_hd"), hd_amounts, no)
+    split_offset = _leg("SYNTHETIC_OFFSET", "CATTLE_INVENTORY", F.col("Location"), F.col("Pillar"),
+                        _prefixed_memo("Offset-"), F.lit(-1.0), negated, no)
+    legs = (F.when(labelled, F.array(original, direct, class_offset))
+            .when(unlabelled, F.array(original, split_cc, split_hd, split_offset))
+            .otherwise(F.array(original)))
+    return rows.select(F.inline(legs))
+
+
+def class_redirect(allocated: DataFrame) -> DataFrame:
+    """Labelled mixed-site rows redirected to their operation, with offsets at the source."""
+    return (allocated.where(F.col("record_type").isin("CLASS_DIRECT", "CLASS_OFFSET"))
+            .select(*ALLOCATION_COLUMNS))
+
+
+def inventory_split(allocated: DataFrame) -> DataFrame:
+    """Unlabelled mixed-site rows split by inventory share, with offsets at the source."""
+    return (allocated.where(F.col("record_type").isin("SYNTHETIC_SPLIT", "SYNTHETIC_OFFSET"))
+            .select(*ALLOCATION_COLUMNS))
+
+
+def allocated_ledger(allocated: DataFrame) -> DataFrame:
+    """The gold P&L together with every allocation row, on the gold columns."""
+    return allocated.select(*GOLD_COLUMNS)
+
+
+def allocation_reconcile(spark: SparkSession, allocated: DataFrame, rules: Rules) -> DataFrame:
+    """Per mixed site: split parts add up to the originals and the source nets to zero.
+
+    One conditional aggregation over the site rows of the allocation.
+    """
+    def total(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("AmountDisplay")))
+
+    rt = F.col("record_type")
+    per_site = (allocated.where(F.col("_site").isNotNull())
+                .groupBy(F.col("_site").alias("site"))
+                .agg(total((rt == "ORIGINAL") & F.col("_split_source")).alias("original"),
+                     total(rt == "SYNTHETIC_SPLIT").alias("split_total"),
+                     total(rt == "SYNTHETIC_OFFSET").alias("offsets")))
     sites = spark.createDataFrame([(s,) for s in dict.fromkeys(rules.mixed_sites)], "site string")
     zero = F.lit(0).cast(MONEY)
     tol = F.lit(RECONCILE_TOLERANCE).cast(MONEY)
-    out = (sites.join(originals, "site", "left").join(parts, "site", "left")
+    out = (sites.join(per_site, "site", "left")
            .select("site",
                    F.coalesce(F.col("original").cast(MONEY), zero).alias("original"),
                    F.coalesce(F.col("split_total").cast(MONEY), zero).alias("split_total"),
@@ -237,10 +259,3 @@ def allocation_reconcile(spark: SparkSession, gold: DataFrame, split: DataFrame,
                    .alias("source_net")))
     return out.withColumn("ok", (F.abs(F.col("original") - F.col("split_total")) <= tol)
                           & (F.abs(F.col("source_net")) <= tol))
-
-
-def allocated_ledger(gold: DataFrame, redirected: DataFrame, split: DataFrame) -> DataFrame:
-    """The gold P&L together with every allocation row, on the gold columns."""
-    return (gold.select(*GOLD_COLUMNS)
-            .unionByName(redirected.select(*GOLD_COLUMNS))
-            .unionByName(split.select(*GOLD_COLUMNS)))

@@ -66,8 +66,31 @@ def derived_lines(summary: DataFrame) -> DataFrame:
 
 
 def income_statement(summary: DataFrame) -> DataFrame:
-    """Profit-type rows plus the four derived lines."""
-    return summary.select(*SUMMARY_COLUMNS).unionByName(derived_lines(summary))
+    """Profit-type rows plus the four derived lines, from one pass over the summary.
+
+    Each statement group gathers its profit-type rows (one per profit type, so a
+    small, bounded list) and the conditional sums the derived lines need, then emits
+    both sets of rows.
+    """
+    def part(name: str):
+        return F.coalesce(F.sum(F.when(F.col("ProfitType") == name, F.col("AmountDisplay"))),
+                          F.lit(0).cast(MONEY))
+
+    grouped = summary.groupBy(*STATEMENT_KEYS).agg(
+        F.collect_list(F.struct("ProfitType", "AmountDisplay")).alias("_rows"),
+        *[part(n).alias(a) for n, a in [
+            (SALES, "s"), (COGS, "c"), (DIRECT, "d"), (OTHER_OPERATING_REVENUE, "o"),
+            (OVERHEADS, "h"), (OTHER_INCOME, "i"), (OTHER_EXPENSE, "e")]])
+    gm = F.col("s") - F.col("c")
+    cm = gm - F.col("d") + F.col("o")
+    ebitda = cm - F.col("h")
+    net = ebitda + F.col("i") - F.col("e")
+    derived = F.array(*[
+        F.struct(F.lit(name).alias("ProfitType"), value.cast(MONEY).alias("AmountDisplay"))
+        for name, value in [("Gross Margin", gm), ("Contribution Margin", cm),
+                            ("EBITDA", ebitda), ("Net Income", net)]])
+    return (grouped.select(*STATEMENT_KEYS, F.inline(F.concat(F.col("_rows"), derived)))
+            .select(*SUMMARY_COLUMNS))
 
 
 def pillar_grain_violations(budget_actual: DataFrame) -> DataFrame:

@@ -40,3 +40,4 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt:
     """Overwrite only the partitions that occur in ``df``; the rest of the table stays."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
+

@@ -97,14 +97,14 @@ def test_inventory_shares_and_split(spark):
     got = {r.Location: round(r.share, 6) for r in shares.collect()}
     assert got == {"Ridge (CC)": 0.25, "Ridge (HD)": 0.75}
     gold = _gold(spark, [("Ridge", None, "200", "memo"), ("Ridge", "Ops:Feedlot", "10", None)])
-    split = allocation.inventory_split(gold, shares, RULES).collect()
+    split = allocation.inventory_split(allocation.allocate(gold, shares, RULES)).collect()
     amounts = sorted((r.record_type, r.Location, r.AmountDisplay) for r in split)
     assert amounts == [("SYNTHETIC_OFFSET", "Ridge", Decimal("-200.0000")),
                        ("SYNTHETIC_SPLIT", "Ridge (CC)", Decimal("50.0000")),
                        ("SYNTHETIC_SPLIT", "Ridge (HD)", Decimal("150.0000"))]
     memos = sorted(r.Memo for r in split)
     assert memos == ["Offset-memo", "Split 25.00%-memo", "Split 75.00%-memo"]
-    rec = allocation.allocation_reconcile(spark, gold, allocation.inventory_split(gold, shares, RULES), RULES)
+    rec = allocation.allocation_reconcile(spark, allocation.allocate(gold, shares, RULES), RULES)
     assert [tuple(r) for r in rec.collect()] == [("Ridge", Decimal("200.0000"), Decimal("200.0000"),
                                                   Decimal("0.0000"), True)]
 
@@ -128,7 +128,7 @@ def test_split_legs_add_up_exactly(spark):
     shares = allocation.inventory_shares(_site_inputs(spark, 1.0, 7.0), RULES, D(2026, 12, 31))
     gold = _gold(spark, [("Ridge", None, "0.0001", None), ("Ridge", None, "-333.3333", None),
                          ("Ridge", None, "1000000.0007", "m")])
-    split = allocation.inventory_split(gold, shares, RULES)
+    split = allocation.inventory_split(allocation.allocate(gold, shares, RULES))
     legs = (split.where(F.col("record_type") == "SYNTHETIC_SPLIT")
             .groupBy("TransactionDate", "Memo").agg(F.sum("AmountDisplay").alias("s")))
     total_split = split.where(F.col("record_type") == "SYNTHETIC_SPLIT").agg(F.sum("Amount")).first()[0]
@@ -141,7 +141,8 @@ def test_class_labels(spark):
     gold = _gold(spark, [("Ridge", "Ops:Feedlot", "1", "a"), ("Ridge", "COW/CALF", "2", None),
                          ("Ridge", "Feedlots", "3", None), ("Ridge", None, "4", None),
                          ("Ridge", "feedlot & cow/calf", "5", None), ("Elsewhere", "Feedlot", "6", None)])
-    red = allocation.class_redirect(gold, RULES).collect()
+    shares = allocation.inventory_shares(_site_inputs(spark, 1.0, 1.0), RULES, D(2026, 12, 31))
+    red = allocation.class_redirect(allocation.allocate(gold, shares, RULES)).collect()
     direct = sorted((r.Location, r.Pillar, r.AmountDisplay) for r in red if r.record_type == "CLASS_DIRECT")
     assert direct == [("Ridge (CC)", "Cattle-CowCalf", Decimal("2.0000")),
                       ("Ridge (HD)", "Cattle-Feedlot", Decimal("1.0000")),
