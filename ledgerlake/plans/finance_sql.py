@@ -309,3 +309,34 @@ SILVER_CLASSES_FARMS = """SELECT CASE WHEN entity = 'Class' THEN 'Class' ELSE 'F
   Name, FullyQualifiedName, Active, CASE WHEN entity = 'Class' THEN SubClass ELSE SubDepartment END AS IsSub,
   Corp || struct_extract(ParentRef, 'value') AS ParentID, Corp
 FROM entity_records WHERE entity IN ('Class', 'Department')"""
+
+# Commodity of an account label ({label}); {seed} is the seed-corp test or FALSE in budget mode.
+_COMMODITY = """CASE WHEN {seed} THEN 'SeedProduct'
+  WHEN coalesce(contains(lower({label}), 'float'), false) THEN 'Others'
+  WHEN (SELECT r.value FROM rule_contracts r WHERE r.section = 'commodities'
+        AND contains(lower({label}), lower(r.value)) ORDER BY r.ord LIMIT 1) IS NOT NULL
+    THEN (SELECT r.value FROM rule_contracts r WHERE r.section = 'commodities'
+          AND contains(lower({label}), lower(r.value)) ORDER BY r.ord LIMIT 1)
+  WHEN coalesce(contains(lower({label}), 'straw') OR contains(lower({label}), 'forage')
+                OR contains(lower({label}), 'hay bale'), false) THEN '{forage}'
+  ELSE 'Others' END"""
+
+GOLD_ACCOUNTS = f"""WITH RECURSIVE {_ACCOUNT_CLASSIFICATION_CTES}
+SELECT *, {_COMMODITY.format(
+    seed="Corp IN (SELECT name FROM rule_contracts WHERE section = 'seed_corps')",
+    label='AccName', forage='Forage')} AS Commodity
+FROM silver_accounts"""
+
+BUDGET_COMMODITY = f"""WITH {_BUDGET_CTES}
+SELECT Location, AccNum, AccID, FiscalYear, Month, DataType, AmountCAD, FXRate, Pillar, Account,
+       {_COMMODITY.format(seed='FALSE', label='Account', forage='Hay/Silage')} AS Commodity
+FROM budget_long"""
+
+DASHBOARD_EXTRACTS = f"""WITH RECURSIVE {_GOLD_CTES}
+SELECT d.dashboard, g.*
+FROM gold g JOIN (VALUES ('Produce'), ('Grain'), ('Cattle'), ('Seed')) AS d(dashboard)
+  ON contains(g.Pillar, d.dashboard)"""
+
+REPORT_SLICE_STREAM_LATEST = """SELECT arg_max(slice_id, (fetched_at, slice_id)) AS slice_id, Corp, report, slice_start,
+       timezone('UTC', max(fetched_at)) AS fetched_at
+FROM report_slices GROUP BY Corp, report, slice_start"""

@@ -163,7 +163,7 @@ PAYROLL_BY_PERIOD = f"WITH RECURSIVE {_PAYROLL_LEVEL_CTES}\nSELECT * FROM payrol
 PAYROLL_BY_LOCATION = f"WITH RECURSIVE {_PAYROLL_LEVEL_CTES}\nSELECT * FROM payroll_2"
 PAYROLL_BY_PILLAR = f"WITH RECURSIVE {_PAYROLL_LEVEL_CTES}\nSELECT * FROM payroll_3"
 
-_HOURS_CTES = _TIME_CTES + "," + _UNIT_CTES + f""",
+_HOURS_BODY = f""",
 hours_enriched AS (
   SELECT t.id, t.user_id, u.full_name, {_TRIM.format(v='g.name')} AS group_name, j.name AS jobcode_name,
          t."date", t.duration, t.corp,
@@ -191,6 +191,7 @@ hours_detail AS (
          PPNum, PPName, Cycle, corp
   FROM hours_placed
 ),""" + _LEVEL1.format(name="hours", mode="Hours", measure="duration", source="hours_detail")
+_HOURS_CTES = _TIME_CTES + "," + _UNIT_CTES + _HOURS_BODY
 
 HOURS_DETAIL = f"WITH {_HOURS_CTES}\nSELECT * FROM hours_detail"
 HOURS_BY_PERIOD = f"WITH {_HOURS_CTES}\nSELECT * FROM hours"
@@ -204,3 +205,23 @@ SELECT START, "END", next_START, CASE WHEN next_START <= "END" THEN 'overlap' EL
 FROM ordered WHERE next_START IS NOT NULL AND next_START <> "END" + INTERVAL 1 DAY
 UNION ALL
 SELECT START, "END", CAST(NULL AS DATE), 'inverted' FROM pay_calendar WHERE "END" < START"""
+
+
+_LABOUR_CTES = _PAYROLL_LEVEL_CTES + "," + _TIME_CTES + _HOURS_BODY
+
+_LEVEL_COLUMNS = "Mode, Location, PPName, Pillar, FiscalYear, Cycle, PPNum, TotalAmount, Unit, AmountPerUnit, Count"
+
+LABOUR_SUMMARY = f"""WITH RECURSIVE {_LABOUR_CTES}
+SELECT 1 AS level, {_LEVEL_COLUMNS} FROM payroll
+UNION ALL SELECT 1, {_LEVEL_COLUMNS} FROM hours
+UNION ALL SELECT 2, Mode, Location, NULL, Pillar, FiscalYear, NULL, NULL, NULL, NULL, AmountPerUnit, Count
+  FROM payroll_2
+UNION ALL SELECT 2, Mode, Location, NULL, Pillar, FiscalYear, NULL, NULL, NULL, NULL, AmountPerUnit, Count
+  FROM hours_2
+UNION ALL SELECT 3, Mode, NULL, NULL, Pillar, FiscalYear, NULL, NULL, NULL, NULL, AmountPerUnit, Count FROM payroll_3
+UNION ALL SELECT 3, Mode, NULL, NULL, Pillar, FiscalYear, NULL, NULL, NULL, NULL, AmountPerUnit, Count FROM hours_3"""
+
+UNITS_COVERAGE = f"""WITH RECURSIVE {_LABOUR_CTES}
+SELECT DISTINCT Mode, Location FROM (SELECT Mode, Location FROM payroll UNION ALL SELECT Mode, Location FROM hours)
+WHERE Location NOT IN (SELECT Location FROM unit_rollup)
+  AND Location NOT IN (SELECT value FROM rule_contracts WHERE section = 'regional_ranches')"""
