@@ -43,9 +43,16 @@ class Lake:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """The account dimension.  It is small and fixed in size but used by several
-        joins of one job, so it is cached once rather than derived per use."""
-        return entities.silver_accounts(self.table("entity_records"), self.account_classification).cache()
+        """The account dimension, cached and materialized once per job.
+
+        It is small and fixed in size but joins several facts.  Materializing it gives
+        Spark's planner its real size, so the broadcast threshold (Spark's own size
+        check) turns every lookup into a broadcast join; a chart too large for the
+        threshold falls back to a shuffle join by itself.
+        """
+        accounts = entities.silver_accounts(self.table("entity_records"), self.account_classification).cache()
+        accounts.count()
+        return accounts
 
     @cached_property
     def ledger_sign_fx(self) -> DataFrame:
