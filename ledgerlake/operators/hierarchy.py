@@ -9,6 +9,7 @@ nodes (``<corp> <6 digits> <name>``) are classified by the first levels of their
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import sql_literal
 from ledgerlake.sources.rules import Rules
@@ -16,69 +17,48 @@ from ledgerlake.sources.rules import Rules
 ACCOUNT_LABEL = r"^([^ ]*) ([0-9]{6}) (.*)$"
 
 
-def classification_sql(max_depth: int, corps: list[str]) -> str:
-    """One statement classifying the outline's accounts.
+def resolve_parents(outline: DataFrame) -> DataFrame:
+    """``row_no, child, parent_row``: each row's parent is the nearest earlier row whose
+    ``child`` equals its ``parent``.
 
-    Parents: labels and references share one stream per label, ordered by row; each
-    reference takes the last definition before it (no pairs of rows are formed).
-    Paths: each node's parent chain is followed through ``max_depth`` lookups (chained
-    broadcast joins into the small outline, analysed and run once); a longer chain
-    fails the job rather than being cut short.
+    Definitions and references share one stream per label, ordered by row; each
+    reference takes the last definition before it, so no pairs of rows are formed.
     """
-    hops = range(1, max_depth + 1)
-    joins = "\n".join(f"LEFT JOIN nodes n{k} ON n{k}.row_no = n{k - 1}.parent_row" for k in hops)
-    rows = ", ".join(f"n{k}.row_no" for k in range(max_depth + 1))
-    labels = ", ".join(f"n{k}.child" for k in range(max_depth + 1))
-    corp_list = ", ".join(sql_literal(c) for c in corps) or "NULL"
-    label = sql_literal(ACCOUNT_LABEL).replace("{", "{{").replace("}", "}}")
-    return f"""
-WITH stream AS (
-  SELECT child AS label, row_no AS pos, 1 AS kind, row_no AS def_row, CAST(NULL AS BIGINT) AS ref_row
-  FROM {{outline}}
-  UNION ALL
-  SELECT parent, row_no, 0, CAST(NULL AS BIGINT), row_no FROM {{outline}} WHERE parent IS NOT NULL
-),
-parents AS (
-  SELECT ref_row AS row_no, parent_row FROM (
-    SELECT kind, ref_row,
-           last(def_row, true) OVER (PARTITION BY label ORDER BY pos, kind
-                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS parent_row
-    FROM stream) WHERE kind = 0
-),
-nodes AS (
-  SELECT o.row_no, o.child, p.parent_row FROM {{outline}} o LEFT JOIN parents p ON o.row_no = p.row_no
-),
-chains AS (
-  SELECT n0.row_no, n0.child, array({rows}) AS chain_rows, array({labels}) AS chain_labels,
-         n{max_depth}.parent_row AS beyond, (SELECT min(row_no) FROM nodes) AS root_row
-  FROM nodes n0
-  {joins}
-),
-placed AS (
-  SELECT row_no, child, array_position(chain_rows, root_row) AS at_root, chain_labels, beyond FROM chains
-),
-paths AS (
-  SELECT row_no, child,
-         CASE WHEN at_root = 0 THEN raise_error('outline deeper than {max_depth} levels')
-              WHEN at_root = 1 THEN CAST(array() AS ARRAY<STRING>)
-              ELSE reverse(slice(chain_labels, 1, CAST(at_root - 1 AS INT))) END AS path
-  FROM placed WHERE at_root > 0 OR beyond IS NOT NULL
-),
-accounts AS (
-  SELECT row_no, path, regexp_extract(child, {label}, 1) AS corp, regexp_extract(child, {label}, 2) AS digits
-  FROM paths WHERE child RLIKE {label}
-),
-classified AS (
-  SELECT concat(corp, digits) AS AccNum, get(path, 0) AS AccountingType, get(path, 1) AS ProfitType,
-         get(path, 2) AS Category,
-         CASE WHEN size(path) = 4 OR contains(get(path, 3), corp) THEN NULL ELSE get(path, 3) END AS Subcategory,
-         row_no
-  FROM accounts
-  WHERE corp IN ({corp_list}) AND size(path) >= 4 AND NOT exists(path, s -> contains(s, 'DNU'))
-)
-SELECT AccNum, w.AccountingType, w.ProfitType, w.Category, w.Subcategory, w.row_no
-FROM (SELECT AccNum, max_by(struct(AccountingType, ProfitType, Category, Subcategory, row_no), row_no) AS w
-      FROM classified GROUP BY AccNum)"""
+    stream = (outline.selectExpr("child AS label", "row_no AS pos", "1 AS kind", "row_no AS def_row",
+                                 "CAST(NULL AS BIGINT) AS ref_row")
+              .unionByName(outline.where("parent IS NOT NULL").selectExpr(
+                  "parent AS label", "row_no AS pos", "0 AS kind", "CAST(NULL AS BIGINT) AS def_row",
+                  "row_no AS ref_row")))
+    parents = stream.selectExpr(
+        "kind", "ref_row AS row_no",
+        "last(def_row, true) OVER (PARTITION BY label ORDER BY pos, kind "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS parent_row").where("kind = 0").drop("kind")
+    return outline.select("row_no", "child").join(parents, "row_no", "left")
+
+
+def outline_paths(outline: DataFrame, max_depth: int = 8) -> DataFrame:
+    """``row_no, child, path``: labels from below the root down to each node reaching it.
+
+    Each node's parent chain is followed through ``max_depth`` lookups into the small,
+    fixed outline (broadcast joins); a longer chain fails the job rather than being cut.
+    """
+    nodes = resolve_parents(outline)
+    root = outline.agg(F.min("row_no").alias("root_row"))
+    chain = nodes.selectExpr("row_no", "child", "array(row_no) AS chain_rows", "array(child) AS chain_labels",
+                             "parent_row AS up")
+    for _ in range(max_depth):
+        step = nodes.selectExpr("row_no AS up", "child AS up_child", "parent_row AS up_next")
+        chain = chain.join(step, "up", "left").selectExpr(
+            "row_no", "child", "concat(chain_rows, array(up)) AS chain_rows",
+            "concat(chain_labels, array(up_child)) AS chain_labels", "up_next AS up")
+    chain = chain.selectExpr("*", "element_at(filter(chain_rows, x -> x IS NOT NULL), -1) AS top")
+    placed = chain.join(root, chain.top == root.root_row, "left")
+    return placed.where("root_row IS NOT NULL OR up IS NOT NULL").selectExpr(
+        "row_no", "child",
+        f"CASE WHEN up IS NOT NULL THEN raise_error('outline deeper than {max_depth} levels') "
+        "WHEN size(filter(chain_rows, x -> x IS NOT NULL)) = 1 THEN CAST(array() AS ARRAY<STRING>) "
+        "ELSE reverse(slice(chain_labels, 1, CAST(size(filter(chain_rows, x -> x IS NOT NULL)) - 1 AS INT))) "
+        "END AS path")
 
 
 def account_classification(outline: DataFrame, rules: Rules, max_depth: int = 8) -> DataFrame:
@@ -89,4 +69,16 @@ def account_classification(outline: DataFrame, rules: Rules, max_depth: int = 8)
     label or fewer than four labels are left out.  The fourth label is the subcategory
     unless it is the account itself or names the account's corp.
     """
-    return outline.sparkSession.sql(classification_sql(max_depth, rules.corps), outline=outline)
+    corp_list = ", ".join(sql_literal(c) for c in rules.corps) or "NULL"
+    label = sql_literal(ACCOUNT_LABEL)
+    accounts = outline_paths(outline, max_depth).where(f"child RLIKE {label}").selectExpr(
+        "row_no", "path", f"regexp_extract(child, {label}, 1) AS corp", f"regexp_extract(child, {label}, 2) AS digits")
+    classified = accounts.where(
+        f"corp IN ({corp_list}) AND size(path) >= 4 AND NOT exists(path, s -> contains(s, 'DNU'))").selectExpr(
+        "concat(corp, digits) AS AccNum", "get(path, 0) AS AccountingType", "get(path, 1) AS ProfitType",
+        "get(path, 2) AS Category",
+        "CASE WHEN size(path) = 4 OR contains(get(path, 3), corp) THEN NULL ELSE get(path, 3) END AS Subcategory",
+        "row_no")
+    return classified.groupBy("AccNum").agg(F.expr(
+        "max_by(struct(AccountingType, ProfitType, Category, Subcategory, row_no), row_no)").alias("w")).selectExpr(
+        "AccNum", "w.AccountingType", "w.ProfitType", "w.Category", "w.Subcategory", "w.row_no")

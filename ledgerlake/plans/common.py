@@ -43,12 +43,14 @@ class Lake:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """The account dimension, cached and materialized once per job.
+        """The account dimension, cached and materialized once per session.
 
         It is small and fixed in size but joins several facts.  Materializing it gives
         Spark's planner its real size, so the broadcast threshold (Spark's own size
-        check) turns every lookup into a broadcast join; a chart too large for the
-        threshold falls back to a shuffle join by itself.
+        check) plans every fact lookup on it as a broadcast join, and a chart too large
+        for the threshold falls back to a shuffle join by itself.  Later jobs of the
+        session reuse the cached rows; ``spark.catalog.clearCache()`` drops them after
+        the chart changes.
         """
         accounts = entities.silver_accounts(self.table("entity_records"), self.account_classification).cache()
         accounts.count()
