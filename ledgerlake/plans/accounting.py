@@ -132,7 +132,7 @@ def write_ledger_merge(spark: SparkSession, root: str, store_path: str, staging:
     store = spark.read.parquet(store_path)
     batch = report_leaves(spark, root, as_of, light=True)
     merged = ledger.merge_by_cutoff(store, batch)
-    sinks.write_table(merged, staging)
+    sinks.write_table(merged, staging, rebalance=True)
     sinks.write_fanout(spark.read.parquet(staging), store_path, column="Report")
 
 

@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(path)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool = False) -> None:
+    """Replace the table at ``path``.
+
+    ``rebalance`` evens out skewed partitions before the write (adaptive execution
+    splits oversized ones), for outputs whose rows arrive unevenly, such as the leaves
+    of one very large report fetch.
+    """
+    out = df.hint("rebalance") if rebalance else df
+    out.write.mode("overwrite").format(fmt).save(path)
 
 
 def write_snapshot(df: DataFrame, path: str, snapshot: dt.date | str, fmt: str = "parquet") -> None:
