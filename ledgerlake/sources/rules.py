@@ -1,4 +1,4 @@
-"""Business rules (contracts): location maps, pillar lists, reroutes, layouts.
+"""Business rules: location maps, pillar lists, reroutes, report layouts.
 
 Rules are configuration, not data: a few hundred rows at most, edited by people.
 They are read once per job into a small immutable object and turned into ``Column``

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with rows from the reference SQL."""
+"""Order-insensitive comparison of a Spark result with the rows of an SQL statement run in DuckDB."""
 
 from __future__ import annotations
 
