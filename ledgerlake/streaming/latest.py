@@ -7,7 +7,8 @@ key, the version with the greatest ordering value in Structured Streaming state
 micro-batch writes the keys it changed to ``<out>/changes/epoch=<id>``; rewriting the
 same epoch after a failure replaces its own folder, so output is exactly-once.  The
 checkpoint holds the file log and the state: a restarted stream neither loses nor
-doubles records.  The current table is the newest epoch's version of each key.
+doubles records.  The current table is the newest epoch's version of each key;
+:func:`compact` folds the history into a base so reads stay proportional to it.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.session import checkpoint_root
 
 EPOCH = "epoch"
+BASE = "base"
+UPTO = "upto"
 
 
 def latest_by_key(stream: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
@@ -56,15 +60,48 @@ def run_latest_stream(spark: SparkSession, source: DataFrame, keys: list[str], o
         raise query.exception()
 
 
+def _newest_base(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted base and the last epoch it covers (-1 when there is none)."""
+    try:
+        bases = spark.read.parquet(f"{out}/{BASE}")
+    except AnalysisException:
+        return None, -1
+    upto = bases.agg(F.max(UPTO)).first()[0]
+    if upto is None:
+        return None, -1
+    return bases.where(F.col(UPTO) == upto).drop(UPTO), int(upto)
+
+
 def current_state(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The current table: each key's version from the newest epoch that changed it."""
-    changes = spark.read.parquet(f"{out}/changes")
-    values = [c for c in changes.columns if c not in keys and c != EPOCH]
-    best = changes.groupBy(*keys).agg(
+    """The current table: each key's version from the newest epoch that changed it.
+
+    Reads the newest compacted base (if any) and only the change folders written after
+    it, so the read stays proportional to the live table once the stream is compacted.
+    """
+    base, upto = _newest_base(spark, out)
+    changes = spark.read.parquet(f"{out}/changes").where(F.col(EPOCH) > upto)
+    rows = changes if base is None else base.unionByName(changes.select(*base.columns))
+    values = [c for c in rows.columns if c not in keys and c != EPOCH]
+    best = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(f"`{c}`") for c in values]), F.col(EPOCH)).alias("_v"))
     return best.select(*keys, "_v.*")
 
 
+def compact(spark: SparkSession, out: str, keys: list[str]) -> int:
+    """Fold everything the stream has written so far into a new base version.
+
+    The current table is written once to ``<out>/base/upto=<epoch>``; later reads take
+    that base plus only the change folders after it.  Older folders stay for whatever
+    retention the storage applies.  Returns the last epoch the base covers.
+    """
+    upto = spark.read.parquet(f"{out}/changes").agg(F.max(EPOCH)).first()[0]
+    if upto is None:
+        return -1
+    current = current_state(spark, out, keys).withColumn(EPOCH, F.lit(int(upto)).cast("int"))
+    current.write.mode("overwrite").parquet(f"{out}/{BASE}/{UPTO}={int(upto)}")
+    return int(upto)
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one stream's output and checkpoint under the shared checkpoint
     root of the cluster."""

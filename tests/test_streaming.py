@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from ledgerlake.plans import accounting, finance, time as time_jobs
 from ledgerlake.sources.rules import load_rules
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import jobs
+from ledgerlake.streaming.latest import compact
 
 
 def _land_in_parts(df, bucket, scratch, name, parts):
@@ -39,6 +41,9 @@ def test_timesheet_stream_latest_page_wins_across_restarts(spark, sf_mid, scratc
     half = max(1, len(files) // 2)
     _drop(files, landing, 0, half)
     jobs.timesheet_stream(spark, landing, out, ck)
+    before = jobs.current_timesheets(spark, out).collect()
+    assert compact(spark, out, jobs.TIMESHEET_KEYS) >= 0
+    assert Counter(map(tuple, jobs.current_timesheets(spark, out).collect())) == Counter(map(tuple, before))
     _drop(files, landing, half, len(files))
     jobs.timesheet_stream(spark, landing, out, ck)
     jobs.timesheet_stream(spark, landing, out, ck)  # nothing new: changes nothing
