@@ -194,3 +194,40 @@ def calendar_problems(calendar: DataFrame) -> DataFrame:
                 .select("START", "END", F.lit(None).cast("date").alias("next_START"),
                         F.lit("inverted").alias("problem")))
     return pairs.unionByName(inverted)
+
+
+# --- location rules for labour sources ------------------------------------------------
+
+def apply_in_order(df: DataFrame, rules: list[tuple[str, dict[str, str]]]) -> DataFrame:
+    """Apply conditional rewrites in order; each rule sees the result of the previous one.
+
+    A rule is ``(condition, {column: new value})`` in SQL text, e.g. folding listed
+    payroll sites into ``Unassigned`` before a broader rule folds other corporate sites.
+    Rules run as one projection each, inside the same stage.
+    """
+    for condition, updates in rules:
+        df = df.withColumns({c: F.expr(f"CASE WHEN {condition} THEN {v} ELSE {sql_name(c)} END")
+                             for c, v in updates.items()})
+    return df
+
+
+def match_group_locations(groups: DataFrame, location_rules: DataFrame) -> DataFrame:
+    """Map time-tracking groups to ledger locations by a table of rules.
+
+    ``location_rules`` has ``corp_short, kind, pattern, location, rule_no``; ``kind`` is
+    ``exact`` (name equals pattern), ``contains`` (name contains pattern) or ``corp``
+    (every group of the corp).  When several rules match a group the highest
+    ``rule_no`` wins.  Rules and groups are small, fixed tables; the rules side is
+    joined per corp and each group keeps one row.  Adds ``Location`` (NULL when no rule
+    matches).
+    """
+    name = F.col("g.group_name")
+    pattern = F.col("r.pattern")
+    matches = (((F.col("r.kind") == "exact") & (name == pattern))
+               | ((F.col("r.kind") == "contains") & (F.instr(name, pattern) > 0))
+               | (F.col("r.kind") == "corp"))
+    joined = groups.alias("g").join(location_rules.alias("r"),
+                                    (F.col("g.corp_short") == F.col("r.corp_short")) & matches, "left")
+    best = joined.groupBy("g.corp_short", "g.group_name").agg(
+        F.max_by(F.col("r.location"), F.col("r.rule_no")).alias("Location"))
+    return groups.join(best, ["corp_short", "group_name"], "left")

@@ -304,3 +304,26 @@ def test_fail_when_any_only_fails_on_violations(spark):
     assert sorted(r.x for r in ok.where("x is not null").collect()) == [1, 2]
     with pytest.raises(Exception, match="boom"):
         allocation.fail_when_any(df, df.where("x > 1"), "boom").collect()
+
+
+def test_rules_apply_in_order(spark):
+    df = spark.createDataFrame([("Shop", "Grain"), ("Corporate West", "Grain"), ("Corporate HQ", "Grain")],
+                               "Location string, Pillar string")
+    out = labour.apply_in_order(df, [
+        ("Location IN ('Shop', 'Corporate HQ')", {"Location": "'Unassigned'", "Pillar": "'Unassigned'"}),
+        ("Location LIKE 'Corporate%'", {"Location": "'Corporate'"}),
+    ])
+    assert sorted(map(tuple, out.collect())) == [("Corporate", "Grain"), ("Unassigned", "Unassigned"),
+                                                 ("Unassigned", "Unassigned")]
+
+
+def test_group_location_rules_last_match_wins(spark):
+    # Made-up groups and rules for the test.
+    groups = spark.createDataFrame([("AB", "North Crew"), ("AB", "Yard"), ("CD", "Anything"), ("EF", "None")],
+                                   "corp_short string, group_name string")
+    rules = spark.createDataFrame([("AB", "corp", None, "Home", 1), ("AB", "contains", "North", "North Farm", 2),
+                                   ("AB", "exact", "Yard", "Yard Site", 3), ("CD", "corp", None, "Delta", 1)],
+                                  "corp_short string, kind string, pattern string, location string, rule_no int")
+    got = {(r.corp_short, r.group_name): r.Location for r in labour.match_group_locations(groups, rules).collect()}
+    assert got == {("AB", "North Crew"): "North Farm", ("AB", "Yard"): "Yard Site", ("CD", "Anything"): "Delta",
+                   ("EF", "None"): None}
