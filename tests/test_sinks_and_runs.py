@@ -46,3 +46,35 @@ def test_finance_run_writes_dashboards(spark, sf_small, scratch):
     cattle = gold.where(F.col("Pillar").contains("Cattle")).count()
     assert extracts.where(F.col("dashboard") == "Cattle").count() == cattle
     assert extracts.where(F.col("Pillar").isin("Missing", "Unclassified")).count() == 0
+
+
+def test_production_runs_write_their_tables(spark, sf_small, scratch):
+    from ledgerlake.plans import accounting, allocation, banking, budget, labour
+
+    out = f"{scratch}/runs"
+    accounting.write_silver(spark, sf_small, f"{out}/silver")
+    accounting.write_aging(spark, sf_small, f"{out}/silver")
+    budget.write_budget_and_statement(spark, sf_small, f"{out}/gold")
+    allocation.write_allocation(spark, sf_small, f"{out}/gold")
+    banking.write_weekly_bank(spark, sf_small, f"{out}/gold")
+    labour.write_labour(spark, sf_small, f"{out}/labour")
+    read = spark.read.parquet
+    assert read(f"{out}/silver/accounts").count() == accounting.silver_accounts(spark, sf_small).count()
+    assert read(f"{out}/silver/snapshots/accounts").select("snapshot").distinct().count() == 1
+    assert read(f"{out}/silver/facts").count() == accounting.silver_fact_lines(spark, sf_small).count()
+    assert read(f"{out}/silver/aging").count() == accounting.aging_detail(spark, sf_small).count()
+    assert read(f"{out}/gold/income_statement").count() == budget.income_statement(spark, sf_small).count()
+    assert read(f"{out}/gold/actuals_allocated").count() == \
+        allocation.monthly_actuals_allocated(spark, sf_small).count()
+    assert read(f"{out}/gold/weekly_bank").count() == banking.bank_activity_match(spark, sf_small).count()
+    assert read(f"{out}/labour/labour_summary").count() == labour.labour_summary(spark, sf_small).count()
+
+
+def test_ledger_merge_run_replaces_the_store(spark, sf_small, scratch):
+    from ledgerlake.plans import accounting
+    from ledgerlake.sources.tables import read_table
+
+    store = f"{scratch}/store"
+    sinks.write_fanout(read_table(spark, sf_small, "ledger_detail"), store, column="Report")
+    accounting.write_ledger_merge(spark, sf_small, store, f"{scratch}/staging")
+    assert spark.read.parquet(store).count() == accounting.ledger_merge_by_cutoff(spark, sf_small).count()
