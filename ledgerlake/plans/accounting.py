@@ -14,32 +14,39 @@ from ledgerlake.operators import entities, ledger, quality, reports
 from ledgerlake.plans.common import RUN_DATE, Lake
 from ledgerlake.sources import sinks
 
+
 def account_classification(spark: SparkSession, root: str) -> DataFrame:
     """Accounting type, profit type, category and subcategory per account number."""
     return Lake(spark, root).account_classification
 
 
 def silver_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Account dimension of all corps with its chart classification."""
     return Lake(spark, root).accounts
 
 
 def silver_items(spark: SparkSession, root: str) -> DataFrame:
+    """Item dimension with prefixed ids and income and expense accounts."""
     return entities.silver_items(Lake(spark, root).table("entity_records"))
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension with flattened address and contact fields."""
     return entities.silver_customers(Lake(spark, root).table("entity_records"))
 
 
 def silver_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor dimension with flattened address and contact fields."""
     return entities.silver_vendors(Lake(spark, root).table("entity_records"))
 
 
 def silver_classes_farms(spark: SparkSession, root: str) -> DataFrame:
+    """Class and farm (department) dimensions in one table tagged by kind."""
     return entities.silver_classes_farms(Lake(spark, root).table("entity_records"))
 
 
 def silver_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Payment term dimension."""
     return entities.silver_terms(Lake(spark, root).table("entity_records"))
 
 

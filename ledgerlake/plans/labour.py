@@ -98,14 +98,17 @@ def pay_period_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payroll_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll cost per location and pay period, and per unit on a yearly basis (26 periods)."""
     return LabourLake(spark, root).payroll_level1
 
 
 def payroll_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Mean per-unit payroll rate over pay periods and period count, per location and fiscal year."""
     return labour.by_location(LabourLake(spark, root).payroll_level1)
 
 
 def payroll_by_pillar(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted mean of the location payroll rates and summed period count, per pillar and year."""
     return labour.by_pillar(labour.by_location(LabourLake(spark, root).payroll_level1))
 
 
@@ -115,14 +118,17 @@ def hours_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hours_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Worked hours per location and pay period, and per unit on a yearly basis (26 periods)."""
     return LabourLake(spark, root).hours_level1
 
 
 def hours_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Mean per-unit hours rate over pay periods and period count, per location and fiscal year."""
     return labour.by_location(LabourLake(spark, root).hours_level1)
 
 
 def hours_by_pillar(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted mean of the location hour rates and summed period count, per pillar and year."""
     return labour.by_pillar(labour.by_location(LabourLake(spark, root).hours_level1))
 
 

@@ -81,18 +81,21 @@ def stored_table_glob(root: str, name: str) -> str:
 
 
 def fx_quote_stream_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The current USD to CAD rate, kept by a stream over the landed quotes."""
     run = new_run_folder(spark, "fx_quotes")
     fx_quote_stream(spark, stored_table_glob(root, "fx_quotes"), f"{run}/out", f"{run}/checkpoint")
     return current_fx_rate(spark, f"{run}/out", load_rules(spark, root))
 
 
 def report_slice_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The current fetch per corp, report and quarter, kept by a stream over the fetches."""
     run = new_run_folder(spark, "report_slices")
     report_slice_stream(spark, stored_table_glob(root, "report_slices"), f"{run}/out", f"{run}/checkpoint")
     return current_slices(spark, f"{run}/out")
 
 
 def timesheet_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The timesheet table, kept by a stream over landed pages (later page wins)."""
     run = new_run_folder(spark, "timesheets")
     timesheet_stream(spark, stored_table_glob(root, "timesheet_rows"), f"{run}/out", f"{run}/checkpoint")
     return current_timesheets(spark, f"{run}/out")
