@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.byte_bpe import decoded, encode_documents, read_ranks
 from ledgerlake.llm.chat import format_conversations, linear_messages, read_loss_text, read_turns
 from ledgerlake.llm.common import fold, read
+from ledgerlake.llm.fingerprints import compare_texts, fingerprint
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import quality_score, train_quality
 from ledgerlake.llm.toxicity import toxicity_score, train_toxicity
@@ -85,3 +86,16 @@ def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page's address with the verdict of the site rules or else of the character model."""
     judged = judge_urls(read(spark, root, "pages", "page_id", "url"), SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def compared_fingerprints(texts: DataFrame) -> DataFrame:
+    """Fingerprints of texts (doc_id, text), of their edited forms and of their successors.
+
+    `texts` has the columns doc_id, text, edited and next.
+    """
+    compared = compare_texts(texts, "text", ("edited", "next"))
+    return compared.select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprint(F.col("text_signatures")).alias("fingerprint"),
+        fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"), "near_edited", "near_next")
