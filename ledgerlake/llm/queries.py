@@ -11,6 +11,7 @@ from ledgerlake.llm.byte_bpe import decoded, encode_documents, read_ranks
 from ledgerlake.llm.chat import format_conversations, linear_messages, read_loss_text, read_turns
 from ledgerlake.llm.common import fold, read
 from ledgerlake.llm.fingerprints import compare_texts, fingerprint
+from ledgerlake.llm.neighbours import nearest
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import quality_score, train_quality
 from ledgerlake.llm.toxicity import toxicity_score, train_toxicity
@@ -99,3 +100,8 @@ def compared_fingerprints(texts: DataFrame) -> DataFrame:
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprint(F.col("text_signatures")).alias("fingerprint"),
         fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of each one whose vec_id is divisible by 20."""
+    return nearest(read(spark, root, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0)
