@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_bpe import decoded, encode_documents, read_ranks
 from ledgerlake.llm.chat import format_conversations, linear_messages, read_loss_text, read_turns
-from ledgerlake.llm.common import fold, read
+from ledgerlake.llm.common import fold, read, stored
 from ledgerlake.llm.fingerprints import compare_texts, fingerprint
+from ledgerlake.llm.language_model import build_vocabulary, count_words, score_documents, train_model
 from ledgerlake.llm.neighbours import nearest
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import quality_score, train_quality
@@ -105,3 +106,15 @@ def compared_fingerprints(texts: DataFrame) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of each one whose vec_id is divisible by 20."""
     return nearest(read(spark, root, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability, by word counts and by the neural model."""
+    documents = read(spark, root, "documents", "doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    training = documents.filter(~held_out)
+    counts = stored(count_words(training))
+    vocabulary = build_vocabulary(counts)
+    scores = score_documents(documents, counts, vocabulary, train_model(training, vocabulary))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
