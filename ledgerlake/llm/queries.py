@@ -15,6 +15,7 @@ from ledgerlake.llm.language_model import build_vocabulary, count_words, score_d
 from ledgerlake.llm.neighbours import nearest
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import quality_score, train_quality
+from ledgerlake.llm.similar_texts import near_duplicates
 from ledgerlake.llm.toxicity import toxicity_score, train_toxicity
 from ledgerlake.llm.url_filter import UrlRule, judge_urls
 
@@ -118,3 +119,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = score_documents(documents, counts, vocabulary, train_model(training, vocabulary))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the component of near duplicates it belongs to."""
+    return near_duplicates(read(spark, root, "documents", "doc_id", "text"))
