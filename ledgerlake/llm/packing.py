@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 #: Examples that a task holds before it packs what it has.
 HELD_TOKENS = 2_000_000
 
@@ -39,17 +40,22 @@ class WordTokenizer:
         self._encode = Tokenizer.from_str(definition).encode_batch_fast
         self._known: dict[bytes, bytes] = {}
 
-    def ids(self, texts: list[str | None]) -> Iterator[bytes]:
+    def ids(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; a null text has none."""
         known = self._known
-        for text in texts:
-            words = (text or "").encode("utf-8", "replace").split()
-            if new := list({w for w in words if w not in known}):
-                for word, got in zip(new, self._encode([w.decode() for w in new], add_special_tokens=False)):
-                    known[word] = np.array(got.ids, dtype="<u4").tobytes()
-            yield b"".join(map(known.__getitem__, words))
-            if len(known) > CACHED_WORDS:
-                known.clear()
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
+        if new := list({word for words in split for word in words if word not in known}):
+            encoded = self._encode([word.decode() for word in new], add_special_tokens=False)
+            known.update((word, np.array(got.ids, dtype="<u4").tobytes()) for word, got in zip(new, encoded))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for each Python worker: the next task starts with the words of the last."""
+    return WordTokenizer(definition)
 
 
 class Packer:
@@ -140,11 +146,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int, capacity: int
     definition = Path(tokenizer).read_text(encoding="utf-8")  # executors need not have the file
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(definition)
+        words = word_tokenizer(definition)
         packer = Packer(TaskContext.get().partitionId() << 33, capacity, max_segments, max_loss)
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].astype(object), words.ids(batch["text"])):
-                packer.add(None if pd.isna(doc_id) else int(doc_id), ids + closing)
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start:start + 500]
+                for doc_id, ids in zip(part["doc_id"].astype(object), words.ids(part["text"].tolist())):
+                    packer.add(None if pd.isna(doc_id) else int(doc_id), ids + closing)
                 if packer.held >= HELD_TOKENS:
                     packer.pack(last=False)
                 if len(packer.rows) >= 5_000:
