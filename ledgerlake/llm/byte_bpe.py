@@ -128,13 +128,14 @@ class ByteEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text; none for a null or empty one."""
-        pieces, known = self._split(text or ""), self._known
-        if new := list({piece for piece in pieces if piece not in known}):
-            self._resolve(new)
-        ids = np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=np.int32)
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        return ids
+        if len(self._known) > CACHED_PIECES:
+            self._known.clear()
+        pieces = self._split(text or "")
+        found = list(map(self._known.get, pieces))
+        if None in found:
+            self._resolve(list({piece for piece, ids in zip(pieces, found) if ids is None}))
+            found = map(self._known.__getitem__, pieces)
+        return np.frombuffer(b"".join(found), dtype=np.int32)
 
 
 def encode_documents(documents: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:

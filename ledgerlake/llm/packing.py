@@ -8,7 +8,8 @@ sequences are full. Each task packs the examples it reads; nothing is shuffled.
 
 from __future__ import annotations
 
-import os
+import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,28 +29,60 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
+#: Letters and other characters that lower case and normal forms treat alike everywhere.
+_LATIN = re.compile("[!-&(-;=?-~\u00c0-\u00ff]+").fullmatch
+_RUNS = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)|([^a-z\u00df-\u00f6\u00f8-\u00ff]+)").findall
+#: Byte-level models write bytes without a visible character as the ones from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if not (0x21 <= byte <= 0x7E or 0xA1 <= byte <= 0xAC or byte >= 0xAE)]
+_VISIBLE = {byte: 0x100 + at for at, byte in enumerate(_HIDDEN)}
+
+
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that drop white space.
+    """Token ids of whole texts, for tokenizers that drop white space and case.
 
     Such a tokenizer never joins characters across white space, so each distinct word is
-    encoded once and its ids are kept for the next text that has it.
+    encoded once and its ids are kept for the next text that has it. It also splits letters
+    from other characters, so the runs of letters in a Latin word, in lower case, go to the
+    merge model directly. Any other word takes the tokenizer's own way.
     """
 
     def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._encode = Tokenizer.from_str(definition).encode_batch_fast
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.model._resize_cache(0)  # words are kept here
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
-
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; a null text has none."""
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
-        if new := list({word for words in split for word in words if word not in known}):
-            encoded = self._encode([word.decode() for word in new], add_special_tokens=False)
-            known.update((word, np.array(got.ids, dtype="<u4").tobytes()) for word, got in zip(new, encoded))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._other: dict[str, bytes] = {}
+
+    def ids(self, text: str | None) -> bytes:
+        """Little-endian unsigned 32-bit ids of a text; a null text has none."""
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
+        words = (text or "").encode("utf-8", "replace").split()
+        found = list(map(self._known.get, words))
+        if None in found:
+            for word in {word for word, ids in zip(words, found) if ids is None}:
+                self._known[word] = self._new_word(word.decode())
+            found = map(self._known.__getitem__, words)
+        return b"".join(found)
+
+    def _new_word(self, word: str) -> bytes:
+        if not _LATIN(word):
+            return _packed(self._encode(word, add_special_tokens=False).ids)
+        ids = b""
+        for letters, others in _RUNS(word.lower()):
+            if letters:
+                ids += _packed([token.id for token in self._merge(letters.encode().decode("latin-1").translate(_VISIBLE))])
+            else:
+                if others not in self._other:
+                    if len(self._other) > CACHED_WORDS:
+                        self._other.clear()
+                    self._other[others] = _packed(self._encode(others, add_special_tokens=False).ids)
+                ids += self._other[others]
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
@@ -149,10 +182,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int, capacity: int
         words = word_tokenizer(definition)
         packer = Packer(TaskContext.get().partitionId() << 33, capacity, max_segments, max_loss)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500]
-                for doc_id, ids in zip(part["doc_id"].astype(object), words.ids(part["text"].tolist())):
-                    packer.add(None if pd.isna(doc_id) else int(doc_id), ids + closing)
+            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
+                packer.add(None if pd.isna(doc_id) else int(doc_id), words.ids(text) + closing)
                 if packer.held >= HELD_TOKENS:
                     packer.pack(last=False)
                 if len(packer.rows) >= 5_000:
