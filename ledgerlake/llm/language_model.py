@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -77,8 +78,7 @@ class Vocabulary:
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Position among the frequent words (-1: not one of them) and class of each word."""
-        get = self.position.get
-        at = np.fromiter((get(w, -1) for w in words), dtype=np.int64, count=len(words))
+        at = np.fromiter(map(self.position.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         classes = self.class_at[at] if len(self.words) else np.zeros(len(words), dtype=np.int64)
         for i in np.flatnonzero(at < 0):
             classes[i] = self.ending(words[i])
@@ -149,31 +149,40 @@ class LogBilinear:
         for start in range(0, len(classes), batch):
             before, target = contexts[start:start + batch], classes[start:start + batch]
             noise = random.choice(count, drawn, p=self.noise)
-            vectors = of_context[before]  # token x position x width
-            hidden = (vectors * position).sum(axis=1)
-            score = np.einsum("ij,ij->i", hidden, predicted[target]) + bias[target] - log_noise[target]
+            vectors, wanted = [of_context[before[:, i]] for i in range(CONTEXT)], predicted[target]
+            hidden = sum(vector * weight for vector, weight in zip(vectors, position))
+            score = np.einsum("ij,ij->i", hidden, wanted) + bias[target] - log_noise[target]
             right = 1 / (1 + np.exp(np.clip(score, -30, 30)))
             score = hidden @ predicted[noise].T + bias[noise] - log_noise[noise]
             wrong = (-ratio / drawn) / (1 + np.exp(np.clip(-score, -30, 30)))
-            back = right[:, None] * predicted[target] + wrong @ predicted[noise]
+            back = right[:, None] * wanted + wrong @ predicted[noise]
             to_predicted = summed(target, right[:, None] * hidden)
             np.add.at(to_predicted, noise, wrong.T @ hidden)
             to_bias = np.bincount(target, right, count) + np.bincount(noise, wrong.sum(axis=0), count)
             to_context = sum(summed(before[:, i], back * position[i]) for i in range(CONTEXT))
-            to_position = np.einsum("ij,ikj->kj", back, vectors)
+            to_position = np.stack([np.einsum("ij,ij->j", back, vector) for vector in vectors])
             for value, gradient, square in zip(self.parameters, (to_context, to_predicted, to_bias, to_position), squares):
                 gradient = (gradient / len(target)).astype(np.float32)
                 square += gradient ** 2
                 value += rate * gradient / np.sqrt(square + 1e-10)
 
-    def log10(self, contexts: np.ndarray, classes: np.ndarray, batch: int = 4096) -> np.ndarray:
-        """Normalised log10 probability of each class after its context."""
+    def log10(self, contexts: np.ndarray, classes: np.ndarray, batch: int = 512) -> np.ndarray:
+        """Normalised log10 probability of each class after its context.
+
+        Scores stay near log-probabilities, which training pulls them to, so their
+        exponentials need no shift. A batch of them fits into a core's cache.
+        """
         of_context, predicted, bias, position = self.parameters
+        placed = [np.column_stack([of_context * weight, np.full(len(bias), 1 / CONTEXT, np.float32)]) for weight in position]
+        outputs = np.ascontiguousarray(np.column_stack([predicted, bias]).T)
         found = np.empty(len(classes), dtype=np.float64)
         for start in range(0, len(classes), batch):
             part = slice(start, start + batch)
-            scores = np.einsum("ikj,kj->ij", of_context[contexts[part]], position) @ predicted.T + bias
-            scores -= scores.max(axis=1, keepdims=True)
+            before = contexts[part]
+            hidden = placed[0][before[:, 0]]
+            for i in range(1, CONTEXT):
+                hidden += placed[i][before[:, i]]
+            scores = hidden @ outputs
             picked = scores[np.arange(len(scores)), classes[part]].astype(np.float64)
             found[part] = picked - np.log(np.exp(scores, out=scores).sum(axis=1))
         return found / np.log(10)
@@ -220,7 +229,7 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, parts: int = 2) -> Log
     return model
 
 
-SCORED = "row long, doc_id long, word binary, times long, n_tokens long, n_known long, log_counts double, log_model double"
+SCORED = "row long, doc_id long, word binary, n_tokens long, n_known long, log_counts double, log_model double"
 
 
 def score_documents(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: LogBilinear) -> DataFrame:
@@ -234,33 +243,32 @@ def score_documents(documents: DataFrame, counts: DataFrame, vocabulary: Vocabul
         known, row = vocabulary.prepared(), TaskContext.get().partitionId() << 33
         log_total = np.log10(known.class_total)
         for batch in batches:
-            ids = iter(batch["doc_id"].astype(object))
+            done = 0
             for words, at, classes, contexts, starts in _documents(known, batch["text"].tolist()):
-                frequent, own = at >= 0, classes < known.own
+                frequent, own, count = at >= 0, classes < known.own, len(starts)
                 logs = np.where(frequent, known.log_at[at] if len(known.words) else 0.0, 0.0)
                 shares = model.log10(contexts, classes) - log_total[classes] - np.where(own, logs, 0.0)
-                sums = [np.add.reduceat(x, starts) for x in (frequent.astype(np.int64), logs, shares)]
-                rows, ends = [], np.append(starts[1:], len(words))
+                rows = np.arange(row, row + count)
+                # A name that no word can have spreads the documents' rows over the join's tasks.
+                yield pd.DataFrame({
+                    "row": rows, "doc_id": batch["doc_id"].iloc[done:done + count].to_numpy(),
+                    "word": [b" %d" % x for x in rows], "n_tokens": np.diff(np.append(starts, len(words))),
+                    "n_known": np.add.reduceat(frequent.astype(np.int64), starts),
+                    "log_counts": np.add.reduceat(logs, starts), "log_model": np.add.reduceat(shares, starts)})
                 rare = np.flatnonzero(~frequent)
-                cuts = np.searchsorted(rare, ends)
-                for i, (start, end, cut) in enumerate(zip(starts, ends, cuts)):
-                    doc_id = next(ids)
-                    doc_id = None if pd.isna(doc_id) else int(doc_id)
-                    # A name that no word can have spreads these rows over the join's tasks.
-                    rows.append((row, doc_id, b" %d" % row, 0, end - start, sums[0][i], sums[1][i], sums[2][i]))
-                    found = Counter(words[j] for j in rare[cuts[i - 1] if i else 0:cut])
-                    rows += [(row, doc_id, word, n, 0, 0, 0.0, 0.0) for word, n in found.items()]
-                    row += 1
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in SCORED.split(", ")])
+                yield pd.DataFrame({
+                    "row": row + np.searchsorted(starts, rare, side="right") - 1, "doc_id": None,
+                    "word": [words[i] for i in rare], "n_tokens": 0, "n_known": 0, "log_counts": 0.0, "log_model": 0.0})
+                row, done = row + count, done + count
 
     rare = counts.withColumnRenamed("n", "count")
     if vocabulary.words:  # the frequent words are counted already
         rare = rare.filter(F.col("count") <= int(vocabulary.counts[-1]))
     joined = documents.select("doc_id", "text").mapInPandas(score, SCORED).join(rare, "word", "left")
-    log_count = F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 1)
+    log_count = F.log10(F.coalesce("count", F.lit(0)) + 1)
     summed = joined.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.col("n_known") + F.col("count").isNotNull().cast("long")).alias("n_known"),
         F.sum(F.col("log_counts") + log_count).alias("log_counts"), F.sum("log_model").alias("log_model"))
     one = float(np.log10(vocabulary.total + vocabulary.distinct + 1))
     return summed.select("doc_id", "n_tokens", "n_known", (F.col("log_counts") - F.col("n_tokens") * one).alias("base_score"),
