@@ -13,18 +13,21 @@ looked up once. What matters is which texts hang together, so not every pair is
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import stored
 
 #: Cells of the table of shingle frequencies, and rows in which tasks pass it on.
 CELLS, ROWS = 1 << 20, 64
+#: Bits that tell which texts are needed for comparison.
+BITS = 1 << 21
 _REMEMBERED = 500_000
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -102,22 +105,40 @@ def _prefixes(documents: DataFrame, width: int, percent: int) -> DataFrame:
         cut, "doc_id long, size long, digest binary, group long, prefix array<long>")
 
 
+def _likely(ids: DataFrame, of: str) -> Column:
+    """True for every value of column `of` that `ids` (doc_id) has, and for few others.
+
+    The ids are hashed to a bit map of fixed size, so texts that no pair needs are left out
+    where they are read.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    words = np.zeros(BITS, dtype=bool)
+    words[ids.select(cell.cast("int").alias("cell")).distinct().toPandas()["cell"].to_numpy()] = True
+    packed = np.packbits(words, bitorder="little").view(np.int64)
+    bits = F.from_json(F.lit(json.dumps(packed.tolist())), "array<bigint>")
+    at = F.pmod(F.xxhash64(of), F.lit(BITS))
+    return F.getbit(F.get(bits, F.shiftright(at, 6).cast("int")), (at % 64).cast("int")) == 1
+
+
 def _alike(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of doc_ids whose texts are similar, by their whole sets."""
+    """Those of the pairs (a, b) of doc_ids whose whole texts have similar sets."""
     pairs = stored(pairs)
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
-    @F.pandas_udf("array<long>")
-    def shingle_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(text, width).view(np.int64) for text in texts])
+    @F.pandas_udf("boolean")
+    def similar(lefts: pd.Series, rights: pd.Series) -> pd.Series:
+        found, text, left = [], None, None
+        for other, right in zip(lefts, rights):
+            if left is None or other != text:  # one text often meets many in turn
+                text, left = other, shingles(other, width)
+            right = shingles(right, width)
+            shared = len(left) + len(right) - len(np.union1d(left, right))
+            found.append(100 * shared >= percent * (len(left) + len(right) - shared))
+        return pd.Series(found, dtype=bool)
 
-    sets = stored(documents.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .select("doc_id", shingle_set("text").alias("set")))
-    left = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    either = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(right, "b").join(left, "a").filter(100 * shared >= percent * either).select("a", "b")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = documents.select("doc_id", "text").filter(_likely(needed, "doc_id"))
+    left, right = (texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")) for name in "ab")
+    return pairs.join(right, "b").join(left, "a").filter(similar("text_a", "text_b")).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -144,7 +165,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     Texts are linked when their sets of `width`-word shingles have a Jaccard similarity of at
     least `percent` hundredths; component_id is the smallest doc_id that links lead to. Texts
     without words are linked with nothing. Rows without doc_id have no component, and rows
-    that share a doc_id count as one document in the first of their forms.
+    that share a doc_id count as one document with the links of all its forms.
     """
     rows = stored(_prefixes(documents, width, percent))
     # One member for each distinct set.
@@ -163,7 +184,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                    .filter(100 * F.least("leader_size", "b_size") >= percent * F.greatest("leader_size", "b_size"))
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     inside = kinds.join(leaders, "group").filter("kind != leader").select(F.col("leader").alias("a"), F.col("kind").alias("b"))
-    first_pairs = stored(first_pairs.unionByName(inside).distinct())
+    first_pairs = stored(first_pairs.unionByName(inside).filter("a != b").distinct())
     links = stored(_alike(first_pairs, documents, width, percent))
 
     # What is left: members of one list, or of one group, in different components.
