@@ -4,11 +4,14 @@ Two sets can be alike only if they share one of their rarest shingles, their pre
 sets count as one from the start, and sets of equal size and prefix form a group, which is
 looked up once. What matters is which texts hang together, so not every pair is compared:
 
-1. In each list of groups with a common prefix shingle, neighbours and the first one are
-   compared. Copies by the thousand become one component in a number of steps that follows
-   their number, not its square.
+1. In each list of groups with a common prefix shingle, all are compared with the one that has
+   the fewest shingles of its own, which is an original rather than an edited copy. So copies
+   by the thousand become one component in as many comparisons.
 2. Every other pair of candidates that is still in different components is compared too. So
    no link between components is missed.
+
+Prefix shingles that no other group has also bound what a group can share, which rules most
+pairs out before their texts are needed.
 """
 
 from __future__ import annotations
@@ -171,40 +174,46 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     # One member for each distinct set.
     kinds = stored(rows.filter("size > 0 AND doc_id IS NOT NULL").groupBy("digest")
                    .agg(F.min("doc_id").alias("kind"), F.first("size").alias("size"), F.first("group").alias("group")))
-    listed = rows.filter("prefix IS NOT NULL").select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
-    by_size = Window.partitionBy("shingle").orderBy("size", "group")
-    before, after = F.lag("group").over(by_size), F.lead("group").over(by_size)
-    lists = stored(listed.select("*", before.alias("before"), after.alias("after"), F.first("group").over(by_size).alias("top"))
-                   .filter((F.col("before") != F.col("group")) | (F.col("after") != F.col("group")) | (F.col("top") != F.col("group"))))
-
-    leaders = kinds.groupBy("group").agg(F.min("kind").alias("leader"), F.first("size").alias("leader_size"))
-    near = lists.select("group", F.explode(F.array_distinct(F.array("before", "top"))).alias("other")).filter("group != other").distinct()
-    other = leaders.select(F.col("group").alias("other"), F.col("leader").alias("b"), F.col("leader_size").alias("b_size"))
-    first_pairs = (near.join(leaders.withColumnRenamed("leader", "a"), "group").join(other, "other")
-                   .filter(100 * F.least("leader_size", "b_size") >= percent * F.greatest("leader_size", "b_size"))
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    inside = kinds.join(leaders, "group").filter("kind != leader").select(F.col("leader").alias("a"), F.col("kind").alias("b"))
-    first_pairs = stored(first_pairs.unionByName(inside).filter("a != b").distinct())
+    members = kinds.groupBy("group").agg(F.min("kind").alias("leader"))
+    listed = rows.filter("prefix IS NOT NULL").select("group", "size", F.explode("prefix").alias("shingle"))
+
+    # Lists of two groups or more; a group that several tasks have listed counts once.
+    in_list = Window.partitionBy("shingle").orderBy("group")
+    lists = stored(listed.select("*", F.lag("group").over(in_list).alias("before"), F.lead("group").over(in_list).alias("after"),
+                                 F.first("group").over(in_list).alias("first"))
+                   .filter("after != group OR first != group").select("shingle", "group", "size").distinct())
+    own = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - F.count("*")
+    able = stored(lists.groupBy("group", "size").agg((F.col("size") - own).alias("most")))
+
+    def can_be_alike(a: str, b: str) -> Column:
+        size = F.col(f"{a}.size") + F.col(f"{b}.size")
+        return (100 + percent) * F.least(f"{a}.most", f"{b}.most") >= percent * size
+
+    best = Window.partitionBy("shingle").orderBy(F.desc(F.col("most") / F.col("size")), "group")
+    stars = (lists.join(able, ["group", "size"]).withColumn("top", F.first(F.struct("group", "size", "most")).over(best))
+             .select(F.struct("group", "size", "most").alias("a"), F.col("top").alias("b"))
+             .filter((F.col("a.group") != F.col("b.group")) & can_be_alike("a", "b"))
+             .select(F.col("a.group").alias("group"), F.col("b.group").alias("other")).distinct())
+    other = members.select(F.col("group").alias("other"), F.col("leader").alias("b"))
+    inside = kinds.join(members, "group").filter("kind != leader").select(F.col("leader").alias("a"), F.col("kind").alias("b"))
+    first_pairs = stored(stars.join(members.withColumnRenamed("leader", "a"), "group").join(other, "other").select("a", "b")
+                         .unionByName(inside).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                         .filter("a != b").distinct())
     links = stored(_alike(first_pairs, documents, width, percent))
 
     # What is left: members of one list, or of one group, in different components.
-    member = (kinds.join(components(links).withColumnRenamed("id", "kind"), "kind", "left")
-              .select("kind", "group", "size", F.coalesce("component", "kind").alias("component")))
-    placed = lists.select("shingle", "group", "place").distinct().join(member, "group")
+    member = stored(kinds.join(components(links).withColumnRenamed("id", "kind"), "kind", "left")
+                    .select("kind", "group", F.coalesce("component", "kind").alias("component")))
+    placed = lists.join(able, ["group", "size"]).join(member, "group")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     placed = stored(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
-    a, b = placed.alias("a"), placed.alias("b")
-    least_shared = percent * (F.col("a.size") + F.col("b.size")) / (100 + percent)
-    most_shared = (F.least("a.place", "b.place")
-                   + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")))
-    across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.kind") < F.col("b.kind"))
-                    & (F.col("a.component") != F.col("b.component"))
-                    & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-                    & (most_shared >= least_shared)).select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b"))
-    c, d = member.alias("a"), member.alias("b")
-    inside = c.join(d, (F.col("a.group") == F.col("b.group")) & (F.col("a.kind") < F.col("b.kind"))
-                    & (F.col("a.component") != F.col("b.component"))).select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b"))
-    rest = across.unionByName(inside).distinct().join(first_pairs, ["a", "b"], "left_anti")
+    across = placed.alias("a").join(placed.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.kind") < F.col("b.kind"))
+                                    & (F.col("a.component") != F.col("b.component")) & can_be_alike("a", "b"))
+    inside = member.alias("a").join(member.alias("b"), (F.col("a.group") == F.col("b.group")) & (F.col("a.kind") < F.col("b.kind"))
+                                    & (F.col("a.component") != F.col("b.component")))
+    rest = (across.select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b"))
+            .unionByName(inside.select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b")))
+            .distinct().join(first_pairs, ["a", "b"], "left_anti"))
     found = components(links.unionByName(_alike(rest, documents, width, percent)))
 
     of_set = kinds.join(found.withColumnRenamed("id", "kind"), "kind", "left").select("digest", F.coalesce("component", "kind").alias("component"))
