@@ -175,13 +175,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     kinds = stored(rows.filter("size > 0 AND doc_id IS NOT NULL").groupBy("digest")
                    .agg(F.min("doc_id").alias("kind"), F.first("size").alias("size"), F.first("group").alias("group")))
     members = kinds.groupBy("group").agg(F.min("kind").alias("leader"))
-    listed = rows.filter("prefix IS NOT NULL").select("group", "size", F.explode("prefix").alias("shingle"))
+    listed = rows.filter("prefix IS NOT NULL").select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
 
     # Lists of two groups or more; a group that several tasks have listed counts once.
     in_list = Window.partitionBy("shingle").orderBy("group")
     lists = stored(listed.select("*", F.lag("group").over(in_list).alias("before"), F.lead("group").over(in_list).alias("after"),
                                  F.first("group").over(in_list).alias("first"))
-                   .filter("after != group OR first != group").select("shingle", "group", "size").distinct())
+                   .filter("after != group OR first != group").select("shingle", "group", "size", "place").distinct())
     own = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - F.count("*")
     able = stored(lists.groupBy("group", "size").agg((F.col("size") - own).alias("most")))
 
@@ -211,7 +211,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                                     & (F.col("a.component") != F.col("b.component")) & can_be_alike("a", "b"))
     inside = member.alias("a").join(member.alias("b"), (F.col("a.group") == F.col("b.group")) & (F.col("a.kind") < F.col("b.kind"))
                                     & (F.col("a.component") != F.col("b.component")))
-    rest = (across.select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b"))
+    # Beyond the last shingle that two prefixes share, no more can follow than the shorter rest.
+    shared = F.count("*") + F.least(F.min(F.col("a.size") - F.col("a.place")),
+                                    F.min(F.col("b.size") - F.col("b.place"))) - 1
+    across = (across.groupBy(F.col("a.kind").alias("a"), F.col("b.kind").alias("b"))
+              .agg(shared.alias("shared"), F.first(F.col("a.size") + F.col("b.size")).alias("sizes"))
+              .filter((100 + percent) * F.col("shared") >= percent * F.col("sizes")))
+    rest = (across.select("a", "b")
             .unionByName(inside.select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b")))
             .distinct().join(first_pairs, ["a", "b"], "left_anti"))
     found = components(links.unionByName(_alike(rest, documents, width, percent)))
