@@ -204,11 +204,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     # What is left: members of one list, or of one group, in different components.
     member = stored(kinds.join(components(links).withColumnRenamed("id", "kind"), "kind", "left")
                     .select("kind", "group", F.coalesce("component", "kind").alias("component")))
-    placed = lists.join(able, ["group", "size"]).join(member, "group")
+    # Shingles of other groups too that stand before this one in the prefix.
+    earlier = F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1
+    placed = lists.withColumn("earlier", earlier).join(able, ["group", "size"]).join(member, "group")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     placed = stored(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
+    from_here = (F.least("a.earlier", "b.earlier")
+                 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")))
     across = placed.alias("a").join(placed.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.kind") < F.col("b.kind"))
-                                    & (F.col("a.component") != F.col("b.component")) & can_be_alike("a", "b"))
+                                    & (F.col("a.component") != F.col("b.component")) & can_be_alike("a", "b")
+                                    & ((100 + percent) * from_here >= percent * (F.col("a.size") + F.col("b.size"))))
     inside = member.alias("a").join(member.alias("b"), (F.col("a.group") == F.col("b.group")) & (F.col("a.kind") < F.col("b.kind"))
                                     & (F.col("a.component") != F.col("b.component")))
     # Beyond the last shingle that two prefixes share, no more can follow than the shorter rest.
