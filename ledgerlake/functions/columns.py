@@ -86,7 +86,7 @@ def local_wall_clock(text: str | Column) -> Column:
     """The wall-clock time written in an ISO timestamp, its offset ignored; '' is NULL."""
     t = col(text)
     return F.when(t.isNull() | (t == ""), F.lit(None).cast("timestamp_ntz")).otherwise(
-        F.try_to_timestamp(F.substring(t, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz"))
+        F.substring(t, 1, 19).try_cast("timestamp_ntz"))
 
 
 # --- rules as expressions ----------------------------------------------------------

@@ -30,13 +30,14 @@ RECONCILE_TOLERANCE = "0.01"
 def fail_when_any(df: DataFrame, bad: DataFrame, message: str) -> DataFrame:
     """``df`` unchanged, but the job fails if ``bad`` has any row.
 
-    The guard is a branch of the same plan: a one-row count of violations that yields
-    no row unless one exists.  The failure is tied to that count, so no optimizer
-    rewrite can raise it on a row that is not a violation.
+    The guard is a branch of the same plan: a one-row count of violations whose filter
+    fails on any and else lets nothing through.  As a filter it also runs when only rows
+    are counted or few columns are read.
     """
-    flagged = bad.agg(F.count(F.lit(1)).alias("_violations")).where(F.col("_violations") > 0)
-    fail = F.when(F.col("_violations") > 0, F.raise_error(F.lit(message)))
-    guard = flagged.select(*[fail.cast(f.dataType).alias(f.name) for f in df.schema])
+    found = F.col("_violations") > 0
+    fails = F.assert_true(~found, F.lit(message)).isNull()
+    flagged = bad.agg(F.count(F.lit(1)).alias("_violations")).where(found & fails)
+    guard = flagged.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema])
     return df.unionByName(guard)
 
 

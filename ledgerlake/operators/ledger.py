@@ -90,12 +90,12 @@ def merge_by_cutoff(store: DataFrame, batch: DataFrame, keys: tuple[str, ...] =
     For every key group present in the batch, stored rows dated strictly before the
     group's earliest batch date are kept and all batch rows of the group are added.
     Groups absent from the batch keep their stored rows.  The cut-off table has one row
-    per group, so the join back is a broadcast.
+    per group, so it is broadcast and stored rows stay where they are.
     """
     check_same_columns(store, batch)
     keys = list(keys)
     cutoff = batch.groupBy(*keys).agg(F.min(date_col).alias("_cutoff"))
-    kept = (store.join(cutoff, keys, "left")
+    kept = (store.join(F.broadcast(cutoff), keys, "left")
             .where(F.col("_cutoff").isNull() | (F.col(date_col) < F.col("_cutoff")))
             .select(*store.columns))
     return kept.unionByName(batch.select(*store.columns))

@@ -125,7 +125,7 @@ def write_silver(spark: SparkSession, root: str, out: str, as_of: dt.date = RUN_
     facts = entities.fact_lines(lk.table("txn_documents"), er)
     sinks.write_fanout(facts, f"{out}/facts", column="TransactionType")
     links = entities.linked_txn(lk.table("txn_documents"), er, keep_position=True)
-    sinks.write_fanout(links.drop("line_pos").withColumnRenamed("entity", "TransactionType"),
+    sinks.write_fanout(links.drop("line_pos").distinct().withColumnRenamed("entity", "TransactionType"),
                        f"{out}/linked_txn", column="TransactionType")
 
 

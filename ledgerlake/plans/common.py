@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import entities, finance, hierarchy, ledger
+from ledgerlake.session import checkpoint_root
 from ledgerlake.sources.rules import Rules, load_rules
 from ledgerlake.sources.tables import read_table
 
@@ -43,18 +45,18 @@ class Lake:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """The account dimension, cached and materialized once per session.
+        """The account dimension, written once for a job and read back.
 
         It is small and fixed in size but joins several facts.  Materializing it gives
         Spark's planner its real size, so the broadcast threshold (Spark's own size
         check) plans every fact lookup on it as a broadcast join, and a chart too large
-        for the threshold falls back to a shuffle join by itself.  Later jobs of the
-        session reuse the cached rows; ``spark.catalog.clearCache()`` drops them after
-        the chart changes.
+        for the threshold falls back to a shuffle join by itself.  Every job starts from
+        the tables as they are then.
         """
-        accounts = entities.silver_accounts(self.table("entity_records"), self.account_classification).cache()
-        accounts.count()
-        return accounts
+        accounts = entities.silver_accounts(self.table("entity_records"), self.account_classification)
+        path = f"{checkpoint_root(self.spark)}/accounts-{uuid.uuid4().hex}"
+        accounts.write.parquet(path)
+        return self.spark.read.schema(accounts.schema).parquet(path)
 
     @cached_property
     def ledger_sign_fx(self) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import labour, timesheets
 from ledgerlake.functions.classify import pillar
 from ledgerlake.functions.columns import fiscal_year
-from ledgerlake.operators.allocation import fail_when_any
 from ledgerlake.operators.finance import GOLD_COLUMNS
 from ledgerlake.plans.common import Lake
 from ledgerlake.sources import sinks
@@ -170,14 +169,6 @@ def write_labour(spark: SparkSession, root: str, out: str) -> None:
     sinks.write_table(labour.rows_outside_periods(lk.payroll_periods), f"{out}/payroll_outside_periods")
     sinks.write_table(labour.pay_period_dimension(lk.payroll_periods), f"{out}/pay_periods")
     sinks.write_table(lk.hours_detail, f"{out}/hours_detail")
+    sinks.write_table(labour.location_units(lk.table("site_inputs"), lk.rules), f"{out}/location_units")
     sinks.write_table(lk.units, f"{out}/units")
     sinks.write_table(labour_summary(spark, root), f"{out}/labour_summary")
-
-
-def guarded_hours_detail(spark: SparkSession, root: str) -> DataFrame:
-    """Hours detail that fails when a dimension join multiplies timesheet rows."""
-    lk = LabourLake(spark, root)
-    refs = lk.table("time_refs")
-    dup = timesheets.duplicate_referenced_keys(
-        timesheets.silver_time_users(refs), timesheets.silver_time_groups_jobcodes(refs), lk.timesheets)
-    return fail_when_any(lk.hours_detail, dup, "a time dimension key repeats")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import timesheets
@@ -58,7 +59,9 @@ def upsert_time_dimensions(spark: SparkSession, refs: DataFrame, users_path: str
                                  (new_jobs, jobcodes_path, ["ref_id"], "jobcodes")):
         try:
             old = spark.read.parquet(path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not cost the stored rows
+                raise
             old = None
         merged = new if old is None else timesheets.upsert(old, new, key)
         sinks.write_table(merged, f"{staging}/{name}")

@@ -39,8 +39,11 @@ def monthly_snapshot_date(as_of: dt.date) -> dt.date:
 
 
 def write_fanout(df: DataFrame, path: str, column: str = "dashboard", fmt: str = "parquet") -> None:
-    """One folder per value of ``column`` (``<path>/<column>=<value>``), one pass."""
-    df.write.mode("overwrite").partitionBy(column).format(fmt).save(path)
+    """One folder per value of ``column`` (``<path>/<column>=<value>``), one pass.
+
+    The whole table is replaced: a value that no longer occurs loses its folder.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).format(fmt).save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -45,7 +46,7 @@ def _walk(nodes, header, header_id, out):
         else:
             cells = (n.get("Header") or {}).get("ColData") or [{}]
             hv, hid = cells[0].get("value"), cells[0].get("id")
-            _walk((n.get("Rows") or {}).get("Row") or [], hv if hv is not None else header,
+            _walk((n.get("Rows") or {}).get("Row") or [], hv if re.match(r"\d{6} ", hv or "") else header,
                   hid if hid else header_id, out)
 
 
