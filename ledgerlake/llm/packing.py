@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 #: Examples that a task holds before it packs what it has.
 HELD_TOKENS = 2_000_000
 

@@ -28,7 +28,7 @@ _EDGES = b".,;:!?|#$%&*()[]\"'"
 SAVINGS = tuple(range(6, 40, 2))
 #: Windows added to a document's length, so that one word in a short text is weak evidence.
 PRIOR_WINDOWS = 20
-CACHED_WINDOWS = 500_000
+CACHED_WINDOWS = 300_000
 
 
 def windows(text: str | None) -> list[bytes]:
