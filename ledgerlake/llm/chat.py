@@ -67,7 +67,7 @@ def chosen_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     order = Window.partitionBy("root").orderBy(F.desc("total"), "id")
     best = leaves.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_tree)
     path = best.select(F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("steps"))
-    for power, step in enumerate(steps):
+    for power, step in reversed(list(enumerate(steps))):  # the longest first, while there are few rows
         both = F.array(F.struct("id", "steps"),
                        F.struct(F.col("up").alias("id"), (F.col("steps") + 2 ** power).alias("steps")))
         path = (path.join(step, "id", "left")
