@@ -83,7 +83,8 @@ def assign_pay_periods(rows: DataFrame, calendar: DataFrame, rules: Rules, date_
 
     Rows shifted before the earliest date are dropped; rows in no period get NULL
     period columns.  Each row's fiscal year becomes the highest fiscal year among rows
-    with the same offset and period name.
+    with the same offset and period name.  These years are broadcast: there is at most one
+    row for each period of the calendar and offset of the rules, however many rows there are.
     """
     earliest = F.lit(rules.earliest_shifted_date).cast("date")
     shifted = (rows.withColumn("_offset", offset_days("Location", rules))
@@ -92,7 +93,7 @@ def assign_pay_periods(rows: DataFrame, calendar: DataFrame, rules: Rules, date_
     placed = shifted.join(calendar_days(calendar), "_day", "left")
     fy = (placed.where(F.col("PPName").isNotNull())
           .groupBy("_offset", "PPName").agg(F.max("FiscalYear").alias("_fy")))
-    return (placed.join(fy, ["_offset", "PPName"], "left")
+    return (placed.join(F.broadcast(fy), ["_offset", "PPName"], "left")
             .withColumn("FiscalYear", F.coalesce(F.col("_fy"), F.col("FiscalYear")))
             .drop("_fy", "_offset", "_day"))
 

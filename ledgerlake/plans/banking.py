@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import banking
+from ledgerlake.operators import banking, overrides
 from ledgerlake.plans.common import RUN_DATE, Lake
 from ledgerlake.sources import sinks
 
@@ -31,6 +31,12 @@ def bank_activity_match(spark: SparkSession, root: str, as_of: dt.date = RUN_DAT
     return banking.bank_activity_match(activity, txn_map)
 
 
+def bank_category_overrides(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Bank movements with account, category and profit type of what caused them."""
+    lk = Lake(spark, root)
+    return overrides.categorize_bank_activity(bank_activity_match(spark, root, as_of), lk.accounts, lk.overrides("bank"))
+
+
 def unmatched_bank_report(spark: SparkSession, root: str) -> DataFrame:
     """Count of unexplained bank movements per transaction type."""
     return banking.unmatched_bank_report(bank_activity_match(spark, root))
@@ -38,5 +44,5 @@ def unmatched_bank_report(spark: SparkSession, root: str) -> DataFrame:
 
 def write_weekly_bank(spark: SparkSession, root: str, out: str, as_of: dt.date = RUN_DATE) -> None:
     matched = bank_activity_match(spark, root, as_of)
-    sinks.write_table(matched, f"{out}/weekly_bank")
+    sinks.write_table(bank_category_overrides(spark, root, as_of), f"{out}/weekly_bank")
     sinks.write_table(banking.unmatched_bank_report(matched), f"{out}/weekly_bank_unmatched")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import entities, finance, hierarchy, ledger
 from ledgerlake.session import checkpoint_root
-from ledgerlake.sources.rules import Rules, load_rules
+from ledgerlake.sources.rules import OverrideRule, Rules, load_overrides, load_rules
 from ledgerlake.sources.tables import read_table
 
 
@@ -33,6 +33,15 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def stored(self, df: DataFrame) -> DataFrame:
+        """``df`` written to the shared checkpoint folder and read back: computed once."""
+        path = f"{checkpoint_root(self.spark)}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def overrides(self, job: str) -> list[OverrideRule]:
+        return load_overrides(self.spark, self.root, job)
+
     @cached_property
     def rules(self) -> Rules:
         return load_rules(self.spark, self.root)
@@ -53,10 +62,7 @@ class Lake:
         for the threshold falls back to a shuffle join by itself.  Every job starts from
         the tables as they are then.
         """
-        accounts = entities.silver_accounts(self.table("entity_records"), self.account_classification)
-        path = f"{checkpoint_root(self.spark)}/accounts-{uuid.uuid4().hex}"
-        accounts.write.parquet(path)
-        return self.spark.read.schema(accounts.schema).parquet(path)
+        return self.stored(entities.silver_accounts(self.table("entity_records"), self.account_classification))
 
     @cached_property
     def ledger_sign_fx(self) -> DataFrame:

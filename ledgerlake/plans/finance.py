@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import finance, fx, ledger, quality
+from ledgerlake.operators import deliveries, finance, fx, ledger, overrides, quality
 from ledgerlake.plans.common import RUN_DATE, Lake
 from ledgerlake.sources import sinks
 
@@ -69,6 +69,33 @@ def fx_rate_select(spark: SparkSession, root: str) -> DataFrame:
     return fx.fx_rate_select(lk.table("fx_quotes"), lk.rules)
 
 
+def fx_rate_history(spark: SparkSession, root: str) -> DataFrame:
+    """The USD to CAD rate chosen for every day since the first quote."""
+    lk = Lake(spark, root)
+    return fx.fx_rate_history(lk.table("fx_quotes"), lk.rules)
+
+
+def ledger_record_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """The gold P&L with finance's ordered corrections of location, pillar and corp."""
+    lk = Lake(spark, root)
+    return overrides.override_ledger(lk.gold_ledger, lk.overrides("ledger"))
+
+
+def uncovered_ledger_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger locations that no pillar rule covers."""
+    return overrides.uncovered_locations(Lake(spark, root).gold_ledger)
+
+
+def delivery_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Grain loads of all locations, typed."""
+    return deliveries.delivery_loads(Lake(spark, root).table("delivery_loads"))
+
+
+def write_delivery_loads(spark: SparkSession, root: str, out: str, as_of: dt.date = RUN_DATE) -> None:
+    """Production run: the loads as the snapshot of the run's month, replaced by a rerun."""
+    sinks.write_snapshot(delivery_loads(spark, root), f"{out}/delivery_loads", sinks.monthly_snapshot_date(as_of))
+
+
 def reporting_windows(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Ledger dates tagged with quarter, time-refresh window and bank lookback year."""
     return quality.reporting_windows(Lake(spark, root).table("ledger_detail"), as_of)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import labour, timesheets
+from ledgerlake.operators import labour, overrides, timesheets
 from ledgerlake.functions.classify import pillar
 from ledgerlake.functions.columns import fiscal_year
 from ledgerlake.operators.finance import GOLD_COLUMNS
@@ -37,14 +37,22 @@ class LabourLake(Lake):
     def timesheets(self) -> DataFrame:
         return timesheets.silver_timesheets(self.table("timesheet_rows"))
 
+    @property
+    def payroll_rolled_up(self) -> DataFrame:
+        return overrides.roll_up_payroll(self.payroll_periods, self.overrides("payroll"), self.rules)
+
+    @property
+    def group_locations(self) -> DataFrame:
+        groups = timesheets.silver_time_groups_jobcodes(self.table("time_refs")).where(F.col("kind") == "group")
+        return overrides.group_locations(groups, self.overrides("hours"), self.rules)
+
     @property
     def hours_enriched(self) -> DataFrame:
         """Timesheets with user, group and job code names (before pay periods)."""
         refs = self.table("time_refs")
         users = timesheets.silver_time_users(refs)
         dims = timesheets.silver_time_groups_jobcodes(refs)
-        groups = dims.where(F.col("kind") == "group").select(
-            F.col("ref_id").alias("group_id"), F.regexp_replace("name", r"^\s+|\s+$", "").alias("group_name"))
+        groups = self.group_locations.select("group_id", "group_name", "Location")
         jobs = dims.where(F.col("kind") == "jobcode").select(
             F.col("ref_id").alias("jobcode_id"), F.col("name").alias("jobcode_name"))
         ts = self.timesheets
@@ -52,8 +60,8 @@ class LabourLake(Lake):
                     .join(groups, "group_id", "left")
                     .join(jobs, "jobcode_id", "left"))
         return (enriched
-                .withColumn("Location", F.col("group_name"))
                 .withColumn("Pillar", pillar("Location", self.rules))
+                .replace("Missing", "Unclassified", "Pillar")
                 .withColumn("FiscalYear", fiscal_year("date")))
 
     @property
@@ -135,7 +143,7 @@ def labour_summary(spark: SparkSession, root: str) -> DataFrame:
     """Payroll and hours summaries of all three levels in one table."""
     lk = LabourLake(spark, root)
     levels = []
-    for level1 in (lk.payroll_level1, lk.hours_level1):
+    for level1 in (lk.stored(lk.payroll_level1), lk.stored(lk.hours_level1)):
         level2 = labour.by_location(level1)
         levels += [(1, level1), (2, level2), (3, labour.by_pillar(level2))]
     return labour.stack_levels(levels)
@@ -148,6 +156,28 @@ def units_coverage(spark: SparkSession, root: str) -> DataFrame:
     return labour.units_coverage(level1, lk.units, lk.rules)
 
 
+def payroll_location_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll rows with listed sites folded into the locations that payroll is reported at."""
+    return LabourLake(spark, root).payroll_rolled_up
+
+
+def hours_location_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger location of each time-tracking group, NULL where no rule gives one."""
+    return LabourLake(spark, root).group_locations
+
+
+def unmapped_time_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Time-tracking groups without a ledger location and the hours lost to the summaries."""
+    lk = LabourLake(spark, root)
+    return overrides.unmapped_groups(lk.group_locations, timesheets.silver_time_users(lk.table("time_refs")), lk.timesheets)
+
+
+def labour_cost_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """What an hour of labour costs per location and pay period."""
+    lk = LabourLake(spark, root)
+    return overrides.labour_cost_per_hour(lk.payroll_rolled_up, lk.hours_detail)
+
+
 def pay_calendar_check(spark: SparkSession, root: str) -> DataFrame:
     """Overlaps, gaps and inverted periods of the pay calendar."""
     return labour.calendar_problems(Lake(spark, root).table("pay_calendar"))
@@ -165,7 +195,8 @@ def write_labour(spark: SparkSession, root: str, out: str) -> None:
     level1 = lk.payroll_level1.unionByName(lk.hours_level1)
     if labour.locations_with_several_pillars(level1).limit(1).count():
         raise ValueError("a labour location carries more than one pillar")
-    sinks.write_table(lk.payroll_periods, f"{out}/payroll_detail")
+    sinks.write_table(lk.payroll_rolled_up, f"{out}/payroll_detail")
+    sinks.write_table(unmapped_time_groups(spark, root), f"{out}/unmapped_time_groups")
     sinks.write_table(labour.rows_outside_periods(lk.payroll_periods), f"{out}/payroll_outside_periods")
     sinks.write_table(labour.pay_period_dimension(lk.payroll_periods), f"{out}/pay_periods")
     sinks.write_table(lk.hours_detail, f"{out}/hours_detail")

@@ -163,19 +163,43 @@ PAYROLL_BY_PERIOD = f"WITH RECURSIVE {_PAYROLL_LEVEL_CTES}\nSELECT * FROM payrol
 PAYROLL_BY_LOCATION = f"WITH RECURSIVE {_PAYROLL_LEVEL_CTES}\nSELECT * FROM payroll_2"
 PAYROLL_BY_PILLAR = f"WITH RECURSIVE {_PAYROLL_LEVEL_CTES}\nSELECT * FROM payroll_3"
 
-_HOURS_BODY = f""",
+_GROUP_LOCATIONS = f"""
+group_details AS (
+  SELECT g.corp, g.corp_short, g.ref_id AS group_id, g.group_name,
+         (SELECT arg_max(r.location, r.rule_no) FROM override_rules r
+          WHERE r.job = 'hours' AND r.location IS NOT NULL AND (r.corp IS NULL OR r.corp = g.corp_short)
+            AND (r.match = 'any' OR (r.match = 'exact' AND g.group_name = r.pattern)
+                 OR (r.match = 'contains' AND contains(lower(g.group_name), lower(r.pattern))))) AS LocationDetail
+  FROM (SELECT *, {_TRIM.format(v='name')} AS group_name FROM silver_refs WHERE kind = 'group') g
+),
+group_locations AS (
+  SELECT *, CASE WHEN LocationDetail IN (SELECT value FROM rule_contracts WHERE section = 'regional_ranches')
+                 THEN {_REGION} ELSE LocationDetail END AS Location
+  FROM group_details
+)"""
+
+HOURS_LOCATION_RULES = f"WITH {_TIME_CTES},{_GROUP_LOCATIONS}\nSELECT * FROM group_locations"
+
+UNMAPPED_TIME_GROUPS = f"""WITH {_TIME_CTES},{_GROUP_LOCATIONS}
+SELECT corp, group_id, group_name,
+       (SELECT count(*) FROM silver_users u WHERE u.group_id = g.group_id) AS users,
+       coalesce((SELECT sum(t.duration) FROM silver_timesheets t JOIN silver_users u ON t.user_id = u.user_id
+                 WHERE u.group_id = g.group_id), 0.0) AS hours
+FROM group_locations g WHERE Location IS NULL"""
+
+_HOURS_BODY = f""",{_GROUP_LOCATIONS},
 hours_enriched AS (
-  SELECT t.id, t.user_id, u.full_name, {_TRIM.format(v='g.name')} AS group_name, j.name AS jobcode_name,
+  SELECT t.id, t.user_id, u.full_name, g.group_name, g.Location, j.name AS jobcode_name,
          t."date", t.duration, t.corp,
          CAST(year(t."date") + CASE WHEN month(t."date") >= 11 THEN 1 ELSE 0 END AS INTEGER) AS FiscalYear
   FROM silver_timesheets t
   LEFT JOIN silver_users u ON t.user_id = u.user_id
-  LEFT JOIN (SELECT * FROM silver_refs WHERE kind = 'group') g ON u.group_id = g.ref_id
+  LEFT JOIN group_locations g ON u.group_id = g.group_id
   LEFT JOIN (SELECT * FROM silver_refs WHERE kind = 'jobcode') j ON t.jobcode_id = j.ref_id
 ),
 hours_shifted AS (
-  SELECT *, group_name AS Location, {_PILLAR.format(loc='group_name')} AS Pillar,
-         {_OFFSET.format(loc='group_name')} AS off
+  SELECT *, replace({_PILLAR.format(loc='Location')}, 'Missing', 'Unclassified') AS Pillar,
+         {_OFFSET.format(loc='Location')} AS off
   FROM hours_enriched
 ),
 hours_placed AS (

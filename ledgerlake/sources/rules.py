@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.sources.tables import read_table
 
-MAX_RULE_ROWS = 10_000
+MAX_RULE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -107,3 +109,28 @@ def rules_from_frame(df: DataFrame) -> Rules:
 
 def load_rules(spark: SparkSession, root: str) -> Rules:
     return rules_from_frame(read_table(spark, root, "rule_contracts"))
+
+
+class OverrideRule(NamedTuple):
+    """One of finance's override rules; NULL conditions always hold, NULL values change nothing."""
+
+    rule_no: int
+    corp: str | None = None
+    from_year: int | None = None
+    match: str = "exact"
+    pattern: str = ""
+    unless: str | None = None
+    location: str | None = None
+    pillar: str | None = None
+    to_corp: str | None = None
+    profit_type: str | None = None
+    category: str | None = None
+
+
+def load_overrides(spark: SparkSession, root: str, job: str) -> list[OverrideRule]:
+    """The override rules of one job in rule order, under the same bound as other rules."""
+    rows = (read_table(spark, root, "override_rules").where(F.col("job") == job)
+            .select(*OverrideRule._fields).distinct().limit(MAX_RULE_ROWS + 1).collect())
+    if len(rows) > MAX_RULE_ROWS:
+        raise ValueError(f"job {job} has more than {MAX_RULE_ROWS} override rules; rules must stay small")
+    return sorted((OverrideRule(*r) for r in rows), key=lambda r: r.rule_no)

@@ -89,6 +89,14 @@ SCHEMAS: dict[str, str] = {
         "quote_id bigint, provider string, priority int, pair string, "
         "observed_at timestamp, rate double"
     ),
+    "override_rules": (
+        "rule_no bigint, job string, corp string, from_year int, match string, pattern string, "
+        "unless string, location string, pillar string, to_corp string, profit_type string, category string"
+    ),
+    "delivery_loads": (
+        "load_no bigint, location string, date string, harvest_profit_id string, crop_year string, "
+        "entity_share string, crop string, lbs string"
+    ),
     "rule_contracts": "contract string, section string, name string, value string, ord int",
 }
 

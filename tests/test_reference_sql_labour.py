@@ -22,6 +22,8 @@ CASES = [
     ("payroll_by_period", labour.payroll_by_period, sql.PAYROLL_BY_PERIOD),
     ("payroll_by_location", labour.payroll_by_location, sql.PAYROLL_BY_LOCATION),
     ("payroll_by_pillar", labour.payroll_by_pillar, sql.PAYROLL_BY_PILLAR),
+    ("hours_location_rules", labour.hours_location_rules, sql.HOURS_LOCATION_RULES),
+    ("unmapped_time_groups", labour.unmapped_time_groups, sql.UNMAPPED_TIME_GROUPS),
     ("hours_detail", labour.hours_detail, sql.HOURS_DETAIL),
     ("hours_by_period", labour.hours_by_period, sql.HOURS_BY_PERIOD),
     ("hours_by_location", labour.hours_by_location, sql.HOURS_BY_LOCATION),
