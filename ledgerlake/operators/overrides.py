@@ -66,11 +66,13 @@ def group_locations(groups: DataFrame, overrides: list[OverrideRule], rules: Rul
     named = groups.select("corp", "corp_short", F.col("ref_id").alias("group_id"),
                           F.expr(strip_blanks_sql("name")).alias("group_name"))
     last_first = sorted((r for r in overrides if r.location is not None), key=lambda r: r.rule_no, reverse=True)
-    cases = " ".join(f"WHEN {matches_sql(r, 'group_name')}"
-                     + (f" AND corp_short = {sql_literal(r.corp)}" if r.corp is not None else "")
-                     + f" THEN {sql_literal(r.location)}" for r in last_first)
-    found = F.expr(f"CASE {cases} END") if cases else F.lit(None)
-    return (named.withColumn("LocationDetail", found.cast("string"))
+    listed = ", ".join(f"struct({', '.join(map(sql_literal, (r.corp, r.match, r.pattern, r.location)))})" for r in last_first)
+    # One list of rules, so that the name is worked out once and not again for each rule.
+    found = F.expr(f"""get(filter(CAST(array({listed}) AS array<struct<corp:string,match:string,pattern:string,location:string>>),
+        r -> (r.corp IS NULL OR r.corp = corp_short)
+             AND (r.match = 'any' OR (r.match = 'exact' AND group_name = r.pattern)
+                  OR (r.match = 'contains' AND contains(lower(group_name), lower(r.pattern))))), 0).location""")
+    return (named.withColumn("LocationDetail", found)
             .withColumn("Location", roll_up_region("LocationDetail", rules)))
 
 

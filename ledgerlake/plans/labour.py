@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,11 @@ class LabourLake(Lake):
     def payroll_rolled_up(self) -> DataFrame:
         return overrides.roll_up_payroll(self.payroll_periods, self.overrides("payroll"), self.rules)
 
-    @property
+    @cached_property
     def group_locations(self) -> DataFrame:
+        """Few rows that several steps look up, so they are worked out once."""
         groups = timesheets.silver_time_groups_jobcodes(self.table("time_refs")).where(F.col("kind") == "group")
-        return overrides.group_locations(groups, self.overrides("hours"), self.rules)
+        return self.stored(overrides.group_locations(groups, self.overrides("hours"), self.rules))
 
     @property
     def hours_enriched(self) -> DataFrame:
