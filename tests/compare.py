@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "ledger_detail", "report_slices", "txn_documents", "entity_records", "account_outline", "timesheet_rows",
     "time_refs", "pay_calendar", "budget_wide", "site_inputs", "fx_quotes", "rule_contracts",
+    "override_rules",
 ]
 
 
