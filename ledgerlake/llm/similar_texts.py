@@ -10,8 +10,10 @@ looked up once. What matters is which texts hang together, so not every pair is
 2. Every other pair of candidates that is still in different components is compared too. So
    no link between components is missed.
 
-Prefix shingles that no other group has also bound what a group can share, which rules most
-pairs out before their texts are needed.
+Prefixes also bound what two groups can share, which rules most pairs out before their texts
+are needed. Of a shingle in one prefix only, the other set can still have a copy after its own
+prefix, if that ends earlier in the order of shingles. So such shingles count as not shared
+only for the set whose prefix ends first.
 """
 
 from __future__ import annotations
@@ -82,7 +84,10 @@ def _frequencies(documents: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, size, digest of the set, its group and, once for each group in a task, the prefix."""
+    """doc_id, size, digest of the set, its group and, once for each group in a task, the prefix.
+
+    `reach` is the place of the prefix's last shingle in the order of all shingles.
+    """
     levels = _frequencies(documents, width)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,21 +96,22 @@ def _prefixes(documents: DataFrame, width: int, percent: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(text, width)
-                n, prefix, group = len(found), None, None
+                n, prefix, group, reach = len(found), None, None, None
                 if n:
                     order = np.argsort(levels[(found % np.uint64(CELLS)).astype(np.int64)], kind="stable")
-                    first = found[order[:n - -(-n * percent // 100) + 1]].view(np.int64)
+                    first = found[order[:n - -(-n * percent // 100) + 1]]
                     group = xxhash.xxh3_64_intdigest(first.tobytes(), seed=n) - (1 << 63)
                     if group not in seen:
-                        prefix = first
+                        prefix = first.view(np.int64)
+                        reach = bytes([levels[int(first[-1]) % CELLS]]) + int(first[-1]).to_bytes(8, "big")
                         seen.add(group)
-                rows.append((doc_id, n, xxhash.xxh3_128_digest(found.tobytes()), group, prefix))
+                rows.append((doc_id, n, xxhash.xxh3_128_digest(found.tobytes()), group, prefix, reach))
                 if len(seen) > _REMEMBERED:
                     seen.clear()
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "group", "prefix"]).astype({"group": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "group", "prefix", "reach"]).astype({"group": "Int64"})
 
     return documents.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, size long, digest binary, group long, prefix array<long>")
+        cut, "doc_id long, size long, digest binary, group long, prefix array<long>, reach binary")
 
 
 def _likely(ids: DataFrame, of: str) -> Column:
@@ -175,24 +181,36 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     kinds = stored(rows.filter("size > 0 AND doc_id IS NOT NULL").groupBy("digest")
                    .agg(F.min("doc_id").alias("kind"), F.first("size").alias("size"), F.first("group").alias("group")))
     members = kinds.groupBy("group").agg(F.min("kind").alias("leader"))
-    listed = rows.filter("prefix IS NOT NULL").select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
+    listed = rows.filter("prefix IS NOT NULL").select(
+        "group", "size", "reach", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "shingle"))
 
     # Lists of two groups or more; a group that several tasks have listed counts once.
     in_list = Window.partitionBy("shingle").orderBy("group")
     lists = stored(listed.select("*", F.lag("group").over(in_list).alias("before"), F.lead("group").over(in_list).alias("after"),
                                  F.first("group").over(in_list).alias("first"))
-                   .filter("after != group OR first != group").select("shingle", "group", "size", "place").distinct())
-    own = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - F.count("*")
-    able = stored(lists.groupBy("group", "size").agg((F.col("size") - own).alias("most")))
+                   .filter("after != group OR first != group").select("shingle", "group", "size", "reach", "length", "place").distinct())
+    # Of each group's prefix: shingles of other prefixes too before this one, and shingles of its own after it.
+    in_prefix = Window.partitionBy("group")
+    earlier = F.row_number().over(in_prefix.orderBy("place")) - 1
+    lists = stored(lists.withColumn("earlier", earlier).withColumn("listed", F.count("*").over(in_prefix))
+                   .withColumn("own", F.col("length") - F.col("listed") - F.col("place") + F.col("earlier"))
+                   .withColumn("most", F.col("size") - F.col("length") + F.col("listed")).drop("length", "listed"))
+
+    def rest(of: str, other: str) -> Column:
+        """The most that `of` can share with `other` from this shingle on."""
+        own = F.when(F.col(f"{of}.reach") <= F.col(f"{other}.reach"), F.col(f"{of}.own")).otherwise(0)
+        return F.col(f"{of}.size") - F.col(f"{of}.place") - own
+
+    def enough(shared: Column, sizes: Column) -> Column:
+        return (100 + percent) * shared >= percent * sizes
 
-    def can_be_alike(a: str, b: str) -> Column:
-        size = F.col(f"{a}.size") + F.col(f"{b}.size")
-        return (100 + percent) * F.least(f"{a}.most", f"{b}.most") >= percent * size
+    sizes = F.col("a.size") + F.col("b.size")
+    can_be_alike = enough(F.least("a.earlier", "b.earlier") + F.least(rest("a", "b"), rest("b", "a")), sizes)
 
     best = Window.partitionBy("shingle").orderBy(F.desc(F.col("most") / F.col("size")), "group")
-    stars = (lists.join(able, ["group", "size"]).withColumn("top", F.first(F.struct("group", "size", "most")).over(best))
-             .select(F.struct("group", "size", "most").alias("a"), F.col("top").alias("b"))
-             .filter((F.col("a.group") != F.col("b.group")) & can_be_alike("a", "b"))
+    side = F.struct("group", "size", "reach", "place", "earlier", "own")
+    stars = (lists.select(side.alias("a"), F.first(side).over(best).alias("b"))
+             .filter((F.col("a.group") != F.col("b.group")) & can_be_alike)
              .select(F.col("a.group").alias("group"), F.col("b.group").alias("other")).distinct())
     other = members.select(F.col("group").alias("other"), F.col("leader").alias("b"))
     inside = kinds.join(members, "group").filter("kind != leader").select(F.col("leader").alias("a"), F.col("kind").alias("b"))
@@ -204,24 +222,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     # What is left: members of one list, or of one group, in different components.
     member = stored(kinds.join(components(links).withColumnRenamed("id", "kind"), "kind", "left")
                     .select("kind", "group", F.coalesce("component", "kind").alias("component")))
-    # Shingles of other groups too that stand before this one in the prefix.
-    earlier = F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1
-    placed = lists.withColumn("earlier", earlier).join(able, ["group", "size"]).join(member, "group")
+    placed = lists.join(member, "group")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     placed = stored(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
-    from_here = (F.least("a.earlier", "b.earlier")
-                 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")))
     across = placed.alias("a").join(placed.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.kind") < F.col("b.kind"))
-                                    & (F.col("a.component") != F.col("b.component")) & can_be_alike("a", "b")
-                                    & ((100 + percent) * from_here >= percent * (F.col("a.size") + F.col("b.size"))))
+                                    & (F.col("a.component") != F.col("b.component")) & can_be_alike)
     inside = member.alias("a").join(member.alias("b"), (F.col("a.group") == F.col("b.group")) & (F.col("a.kind") < F.col("b.kind"))
                                     & (F.col("a.component") != F.col("b.component")))
     # Beyond the last shingle that two prefixes share, no more can follow than the shorter rest.
-    shared = F.count("*") + F.least(F.min(F.col("a.size") - F.col("a.place")),
-                                    F.min(F.col("b.size") - F.col("b.place"))) - 1
+    shared = F.count("*") + F.least(F.min(rest("a", "b")), F.min(rest("b", "a"))) - 1
     across = (across.groupBy(F.col("a.kind").alias("a"), F.col("b.kind").alias("b"))
-              .agg(shared.alias("shared"), F.first(F.col("a.size") + F.col("b.size")).alias("sizes"))
-              .filter((100 + percent) * F.col("shared") >= percent * F.col("sizes")))
+              .agg(shared.alias("shared"), F.first(sizes).alias("sizes"))
+              .filter(enough(F.col("shared"), F.col("sizes"))))
     rest = (across.select("a", "b")
             .unionByName(inside.select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b")))
             .distinct().join(first_pairs, ["a", "b"], "left_anti"))

@@ -110,6 +110,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(got.values())) and kept.columns == documents.columns
 
 
+def test_near_duplicates_with_passages_added_and_cut(spark):
+    # Made-up texts: some have exact copies, and one form with a passage added or cut.
+    texts = {}
+    for i in range(40):
+        words = [f"w{i}x{k}" for k in range(104)]
+        passage = [f"p{i}x{k}" for k in range(14 + i % 10)]
+        edited = (words + passage, passage + words, words[len(passage):], words[:50] + passage + words[50:])[i % 4]
+        for copy in range(1 + i % 3):
+            texts[len(texts)] = " ".join(words)
+        texts[len(texts)] = " ".join(edited)
+    documents = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], DOCS)
+    got = {r.doc_id: r.component_id for r in similar_texts.near_duplicates(documents).collect()}
+    assert got == plain_components(texts)
+
+
 def test_near_duplicates_of_odd_documents(spark, odd_documents):
     got = [tuple(r) for r in similar_texts.near_duplicates(odd_documents).collect()]
     assert len(got) == 9 and (1, 0, 1) in got and (2, 0, 2) in got and got.count((5, 1, 5)) == 2
