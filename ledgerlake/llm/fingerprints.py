@@ -1,7 +1,8 @@
 """Document fingerprints from chains of content words that follow common words.
 
 Common words (anchors) stand at the same places however a page is framed, so the chain of
-content words after each one marks a spot of the text. A fingerprint is the set of these
+content words after each one marks a spot of the text. Long stretches without anchors, such as
+lists, have spots at words whose hash falls in a fixed class. A fingerprint is the set of these
 spots. Sets are classed by length: those of distant classes cannot be alike, so only sets
 of the same or neighbouring classes are intersected.
 """
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 #: Anchors: frequent function words of English, German, French and Spanish.
 ANCHORS = ("the", "is", "was", "to", "and", "der", "die", "und", "ist", "le", "les", "et", "est", "el", "los", "que", "y")
 CHAIN = 3
+#: Characters without an anchor that make a long stretch, and classes of words, of which one marks spots there.
+STRETCH, CLASSES = 200, 4
 #: Stands before a content word that follows an anchor.
 _SPOT = "\u0001"
 
@@ -24,18 +27,28 @@ def signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int = CH
     """Sorted distinct hashes of the chains in the whole text (array of int).
 
     A chain is up to `chain` words from the one after an anchor; a run of anchors counts as
-    one. A text without any chain has one signature, of all its characters; so have null and
-    empty texts, which are alike.
+    one. In a long stretch without anchors, chains start at the words of one hash class. A text
+    without any chain has one signature, of all its characters; so have null and empty texts,
+    which are alike.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     marked = F.regexp_replace(words, rf" (?:(?:{'|'.join(anchors)}) )++", f" {_SPOT}")  # ++: long runs need no stack
     chains = F.regexp_extract_all(marked, F.lit(rf"{_SPOT}(?=([^ ]+(?: [^ ]+){{0,{chain - 1}}}))"), F.lit(1))
+    stretches = F.regexp_extract_all(marked, F.lit(rf"[^{_SPOT}]{{{STRETCH},}}+"), F.lit(0))
+    chains = F.concat(chains, F.flatten(F.transform(stretches, lambda s: _by_class(F.split(F.trim(s), " "), chain))))
     whole = F.array(F.hash(text))
     return F.transform(F.array(chains), lambda found: F.when(
         F.size(found) > 0, F.array_sort(F.array_distinct(F.transform(found, lambda c: F.hash(c))))).otherwise(whole))[0]
 
 
+def _by_class(words: Column, chain: int) -> Column:
+    """The chains that start at words of one hash class."""
+    following = F.transform(words, lambda word, at: F.when(
+        F.pmod(F.hash(word), F.lit(CLASSES)) == 0, F.array_join(F.slice(words, at + 1, chain), " ")))
+    return F.filter(following, lambda found: found.isNotNull())
+
+
 def fingerprint(of: Column) -> Column:
     """The set of signatures as text: eight hexadecimal digits for each."""
     return F.array_join(F.transform(of, lambda s: F.lpad(F.hex(s.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")

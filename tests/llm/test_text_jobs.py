@@ -236,3 +236,12 @@ def test_fingerprints_of_equal_and_edited_texts(spark):
     rows = fingerprints.compare_texts(table, "text", ("same", "part")).collect()
     assert rows[0].near_same == 1.0 and 0.4 < rows[0].near_part < 0.6
     assert rows[1].near_same == 1.0 and rows[1].near_part == 0.0 and rows[2].near_same == 0.0 and rows[2].near_part == 1.0
+
+
+def test_fingerprints_of_an_edited_list(spark):
+    # Made up: a list without common words, whose second half gives way to prose with them.
+    words = prose(1, 300).split()
+    edited = "|".join(words[:150]) + " " + " ".join(f"the {word}" for word in prose(2, 150).split())
+    table = spark.createDataFrame([("|".join(words), edited, prose(3, 300))], "text string, edited string, other string")
+    row = fingerprints.compare_texts(table, "text", ("edited", "other")).first()
+    assert row.near_edited > 0.1 and row.near_other < 0.05
