@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +56,27 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     )
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def whole_vectors(vectors: DataFrame, name: str, scale: int, bound: int = 1 << 28) -> DataFrame:
+    """The rows of `vectors` with `embedding`, as `name`: floor(scale * x) of each component x.
+
+    Vectors that are null or hold null or non-finite components are left out. Whole numbers are
+    held within +-`bound`, so that sums of products fit into a long. Vectors shorter than the
+    longest one are filled up with zeros.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = vectors.filter(F.col("embedding").isNotNull() & finite)
+    width = rows.agg(F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()[0]
+    held = F.transform("embedding", lambda x: F.greatest(F.lit(-bound), F.least(
+        F.lit(bound), F.floor(F.greatest(F.lit(-2.0 * bound), F.least(F.lit(2.0 * bound), x.cast("double") * scale))))))
+    filled = F.concat(held, F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("embedding")))
+    return rows.withColumn(name, filled)
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Arrow lists of one length, none of them null, as the rows of a matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(vectors), len(flat) // max(len(vectors), 1))

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_bpe import decoded, encode_documents, read_ranks
 from ledgerlake.llm.chat import format_conversations, linear_messages, read_loss_text, read_turns
-from ledgerlake.llm.common import fold, read, stored
+from ledgerlake.llm.common import fold, read, stored, whole_vectors
 from ledgerlake.llm.fingerprints import compare_texts, fingerprint
 from ledgerlake.llm.language_model import build_vocabulary, count_words, score_documents, train_model
 from ledgerlake.llm.neighbours import nearest
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import quality_score, train_quality
 from ledgerlake.llm.similar_texts import near_duplicates
+from ledgerlake.llm.spelling import spelling_variants
+from ledgerlake.llm.top_scores import top_scores
 from ledgerlake.llm.toxicity import toxicity_score, train_toxicity
 from ledgerlake.llm.url_filter import UrlRule, judge_urls
+from ledgerlake.llm.whitening import whiten
 
 QUALITY_CUT = 0.3
 TOXICITY_CUT = 0.5
@@ -124,3 +127,20 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the component of near duplicates it belongs to."""
     return near_duplicates(read(spark, root, "documents", "doc_id", "text"))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word of the documents with the more usual spelling it may stand for."""
+    return spelling_variants(read(spark, root, "documents", "doc_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 8 leading components, in steps of 1/1024 moved to positive numbers."""
+    steps = whole_vectors(read(spark, root, "embeddings", "vec_id", "embedding"), "x", 1024)
+    return whiten(steps.withColumn("x", F.transform("x", lambda x: x + 100_000)))
+
+
+def highest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 highest inner products of each embedding whose vec_id is divisible by 50, in steps of 1/256."""
+    steps = whole_vectors(read(spark, root, "embeddings", "vec_id", "embedding"), "x", 256)
+    return top_scores(steps, F.col("vec_id") % 50 == 0)
