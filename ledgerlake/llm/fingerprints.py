@@ -43,10 +43,15 @@ def signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int = CH
 
 
 def _by_class(words: Column, chain: int) -> Column:
-    """The chains that start at words of one hash class."""
-    following = F.transform(words, lambda word, at: F.when(
-        F.pmod(F.hash(word), F.lit(CLASSES)) == 0, F.array_join(F.slice(words, at + 1, chain), " ")))
-    return F.filter(following, lambda found: found.isNotNull())
+    """The chains that start at words of one hash class.
+
+    As the one element of an array, the words are split once and not again for each chain.
+    """
+    def following(split: Column) -> Column:
+        return F.transform(split, lambda word, at: F.when(
+            F.pmod(F.hash(word), F.lit(CLASSES)) == 0, F.array_join(F.slice(split, at + 1, chain), " ")))
+
+    return F.filter(F.transform(F.array(words), following)[0], lambda found: found.isNotNull())
 
 
 def fingerprint(of: Column) -> Column:
