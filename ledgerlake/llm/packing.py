@@ -50,18 +50,19 @@ class WordTokenizer:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.model._resize_cache(0)  # words are kept here
         self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[bytes, bytes] = {}  # words since the last change of generations
+        self._older: dict[bytes, bytes] = {}  # those of the generation before
         self._other: dict[str, bytes] = {}
 
     def ids(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of a text; a null text has none."""
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+        if len(self._known) > CACHED_WORDS // 2:  # words in use move on, the others go
+            self._known, self._older = {}, self._known
         words = (text or "").encode("utf-8", "replace").split()
         found = list(map(self._known.get, words))
         if None in found:
             for word in {word for word, ids in zip(words, found) if ids is None}:
-                self._known[word] = self._new_word(word.decode())
+                self._known[word] = self._older.get(word) or self._new_word(word.decode())
             found = map(self._known.__getitem__, words)
         return b"".join(found)
 
