@@ -35,7 +35,8 @@ def signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int = CH
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     marked = F.regexp_replace(words, rf" (?:(?:{'|'.join(anchors)}) )++", f" {_SPOT}")  # ++: long runs need no stack
     chains = F.regexp_extract_all(marked, F.lit(rf"{_SPOT}(?=([^ ]+(?: [^ ]+){{0,{chain - 1}}}))"), F.lit(1))
-    stretches = F.regexp_extract_all(marked, F.lit(rf"[^{_SPOT}]{{{STRETCH},}}+"), F.lit(0))
+    # Only looked for right after an anchor, or each character of a shorter stretch would start a search.
+    stretches = F.regexp_extract_all(marked, F.lit(rf"(?<![^{_SPOT}])[^{_SPOT}]{{{STRETCH},}}+"), F.lit(0))
     chains = F.concat(chains, F.flatten(F.transform(stretches, lambda s: _by_class(F.split(F.trim(s), " "), chain))))
     whole = F.array(F.hash(text))
     return F.transform(F.array(chains), lambda found: F.when(
