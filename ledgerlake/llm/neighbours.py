@@ -98,7 +98,7 @@ def usable(vector: str) -> Column:
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.array(vectors.tolist(), dtype=np.float64).reshape(len(vectors), -1)
+    return np.array(vectors.tolist(), dtype=np.float64).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def _best_of_leaf(block: list[tuple[int, np.ndarray]], ids: np.ndarray, vectors: np.ndarray, keep: int) -> Iterator[pd.DataFrame]:

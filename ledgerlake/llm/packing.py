@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+#: Words whose ids a worker keeps, about 150 bytes each.
 CACHED_WORDS = 400_000
 #: Examples that a task holds before it packs what it has.
 HELD_TOKENS = 2_000_000
@@ -46,17 +47,18 @@ class WordTokenizer:
     merge model directly. Any other word takes the tokenizer's own way.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.model._resize_cache(0)  # words are kept here
         self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}  # words since the last change of generations
         self._older: dict[bytes, bytes] = {}  # those of the generation before
         self._other: dict[str, bytes] = {}
+        self._limit = cached_words
 
     def ids(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of a text; a null text has none."""
-        if len(self._known) > CACHED_WORDS // 2:  # words in use move on, the others go
+        if len(self._known) > self._limit // 2:  # words in use move on, the others go
             self._known, self._older = {}, self._known
         words = (text or "").encode("utf-8", "replace").split()
         found = list(map(self._known.get, words))
@@ -75,7 +77,7 @@ class WordTokenizer:
                 ids += _packed([token.id for token in self._merge(letters.encode().decode("latin-1").translate(_VISIBLE))])
             else:
                 if others not in self._other:
-                    if len(self._other) > CACHED_WORDS:
+                    if len(self._other) > self._limit:
                         self._other.clear()
                     self._other[others] = _packed(self._encode(others, add_special_tokens=False).ids)
                 ids += self._other[others]
@@ -87,9 +89,9 @@ def _packed(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, cached_words: int) -> WordTokenizer:
     """One tokenizer for each Python worker: the next task starts with the words of the last."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, cached_words)
 
 
 class Packer:
@@ -168,19 +170,21 @@ class Packer:
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end: int, capacity: int = 4096,
-                   max_segments: int = 512, max_loss: int = 4096) -> DataFrame:
+                   max_segments: int = 512, max_loss: int = 4096,
+                   cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pieces of `documents` (doc_id, text), each with its place in a sequence and its ids.
 
     A document is its text's ids by the word tokenizer in the file `tokenizer`, then `end`;
     a null or empty text is `end` alone. Every id lies in one piece, repeated rows are packed
     as often as they occur, and a null doc_id stays null. Sequences are full but for the last
     few of a task, whose sizes are powers of two. Sequence ids are unique over all tasks.
+    Workers with memory to spare tokenize faster with more `cached_words`.
     """
     closing = np.array([end], dtype="<u4").tobytes()
     definition = Path(tokenizer).read_text(encoding="utf-8")  # executors need not have the file
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_tokenizer(definition)
+        words = word_tokenizer(definition, cached_words)
         packer = Packer(TaskContext.get().partitionId() << 33, capacity, max_segments, max_loss)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):

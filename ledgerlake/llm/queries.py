@@ -54,7 +54,7 @@ def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     `tokenizers` is the folder of public tokenizer files, by default $TOKENIZER_DIR.
     """
     documents = read(spark, root, "documents", "doc_id", "text")
-    return pack_documents(documents, _tokenizer(tokenizers, "word_bpe_49k.json"), end=2).select(
+    return pack_documents(documents, _tokenizer(tokenizers, "word_bpe_49k.json"), end=2, cached_words=1_000_000).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import spelling, top_scores, whitening
+from ledgerlake.llm import fingerprints, neighbours, spelling, top_scores, whitening
 from ledgerlake.llm.common import whole_vectors
 
 VECTORS = "vec_id long, embedding array<float>, x string, is_query string"
@@ -159,3 +160,15 @@ def test_no_words_give_no_variants(spark):
     none = spark.createDataFrame([(1, None), (2, "short"), (None, "")], "doc_id long, text string")
     assert spelling.spelling_variants(none).count() == 0
     assert spelling.spelling_variants(none.filter("false")).count() == 0
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    assert neighbours.nearest(vectors_of(spark, []), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_long_texts_without_common_words_are_split_once(spark):
+    # Made up: 30,000 different words. Splitting them again for each chain takes minutes.
+    table = spark.createDataFrame([(" ".join(f"w{i}" for i in range(30_000)),)], "text string")
+    started = time.monotonic()
+    assert table.select(F.size(fingerprints.signatures(F.col("text")))).first()[0] > 5_000
+    assert time.monotonic() - started < 10
