@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import sql_literal
 from ledgerlake.sources.rules import Rules
+from ledgerlake.sources.sinks import stored
 
 ACCOUNT_LABEL = r"^([^ ]*) ([0-9]{6}) (.*)$"
 
@@ -36,32 +37,30 @@ def resolve_parents(outline: DataFrame) -> DataFrame:
     return outline.select("row_no", "child").join(parents, "row_no", "left")
 
 
-def outline_paths(outline: DataFrame, max_depth: int = 8) -> DataFrame:
+def outline_paths(outline: DataFrame) -> DataFrame:
     """``row_no, child, path``: labels from below the root down to each node reaching it.
 
-    Each node's parent chain is followed through ``max_depth`` lookups into the small,
-    fixed outline (broadcast joins); a longer chain fails the job rather than being cut.
+    Every node points at the top of the part of its parent chain known so far.  Joining the
+    pointers with themselves doubles their reach, so outlines of any depth take few rounds
+    (three joins reach 8 levels).  Parents stand above their children: there are no cycles.
     """
-    nodes = resolve_parents(outline)
-    root = outline.agg(F.min("row_no").alias("root_row"))
-    chain = nodes.selectExpr("row_no", "child", "array(row_no) AS chain_rows", "array(child) AS chain_labels",
-                             "parent_row AS up")
-    for _ in range(max_depth):
-        step = nodes.selectExpr("row_no AS up", "child AS up_child", "parent_row AS up_next")
-        chain = chain.join(step, "up", "left").selectExpr(
-            "row_no", "child", "concat(chain_rows, array(up)) AS chain_rows",
-            "concat(chain_labels, array(up_child)) AS chain_labels", "up_next AS up")
-    chain = chain.selectExpr("*", "element_at(filter(chain_rows, x -> x IS NOT NULL), -1) AS top")
-    placed = chain.join(root, chain.top == root.root_row, "left")
-    return placed.where("root_row IS NOT NULL OR up IS NOT NULL").selectExpr(
-        "row_no", "child",
-        f"CASE WHEN up IS NOT NULL THEN raise_error('outline deeper than {max_depth} levels') "
-        "WHEN size(filter(chain_rows, x -> x IS NOT NULL)) = 1 THEN CAST(array() AS ARRAY<STRING>) "
-        "ELSE reverse(slice(chain_labels, 1, CAST(size(filter(chain_rows, x -> x IS NOT NULL)) - 1 AS INT))) "
-        "END AS path")
+    reach = resolve_parents(outline).selectExpr(
+        "row_no", "child", "array(child) AS labels", "row_no AS top", "parent_row AS up")
+    while True:
+        for _ in range(3):
+            further = reach.selectExpr("row_no AS up", "labels AS more", "top AS higher", "up AS next")
+            reach = reach.join(further, "up", "left").selectExpr(
+                "row_no", "child", "IF(more IS NULL, labels, concat(labels, more)) AS labels",
+                "coalesce(higher, top) AS top", "next AS up")
+        reach = stored(reach)
+        if reach.where("up IS NOT NULL").isEmpty():
+            break
+    root = outline.agg(F.min("row_no").alias("top"))
+    return reach.join(root, "top").selectExpr(
+        "row_no", "child", "reverse(slice(labels, 1, size(labels) - 1)) AS path")
 
 
-def account_classification(outline: DataFrame, rules: Rules, max_depth: int = 8) -> DataFrame:
+def account_classification(outline: DataFrame, rules: Rules) -> DataFrame:
     """One row per account number with its accounting type, profit type, category and
     subcategory taken from the outline path; the highest ``row_no`` wins a repeat.
 
@@ -71,7 +70,7 @@ def account_classification(outline: DataFrame, rules: Rules, max_depth: int = 8)
     """
     corp_list = ", ".join(sql_literal(c) for c in rules.corps) or "NULL"
     label = sql_literal(ACCOUNT_LABEL)
-    accounts = outline_paths(outline, max_depth).where(f"child RLIKE {label}").selectExpr(
+    accounts = outline_paths(outline).where(f"child RLIKE {label}").selectExpr(
         "row_no", "path", f"regexp_extract(child, {label}, 1) AS corp", f"regexp_extract(child, {label}, 2) AS digits")
     classified = accounts.where(
         f"corp IN ({corp_list}) AND size(path) >= 4 AND NOT exists(path, s -> contains(s, 'DNU'))").selectExpr(

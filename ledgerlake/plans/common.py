@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import entities, finance, hierarchy, ledger
-from ledgerlake.session import checkpoint_root
 from ledgerlake.sources.rules import OverrideRule, Rules, load_overrides, load_rules
+from ledgerlake.sources.sinks import stored
 from ledgerlake.sources.tables import read_table
 
 
@@ -21,7 +20,9 @@ RUN_DATE = dt.date(2026, 12, 31)
 class Lake:
     """Tables under one root folder plus the building blocks most jobs share.
 
-    Every property is a lazy DataFrame; nothing is computed until a job acts on it.
+    A property is worked out when a job first asks for it.  Results that several joins or
+    jobs share (the accounts, report leaves) are then written once and read back; all
+    others are lazy.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules | None = None):
@@ -33,12 +34,6 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def stored(self, df: DataFrame) -> DataFrame:
-        """``df`` written to the shared checkpoint folder and read back: computed once."""
-        path = f"{checkpoint_root(self.spark)}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
     def overrides(self, job: str) -> list[OverrideRule]:
         return load_overrides(self.spark, self.root, job)
 
@@ -62,7 +57,7 @@ class Lake:
         for the threshold falls back to a shuffle join by itself.  Every job starts from
         the tables as they are then.
         """
-        return self.stored(entities.silver_accounts(self.table("entity_records"), self.account_classification))
+        return stored(entities.silver_accounts(self.table("entity_records"), self.account_classification))
 
     @cached_property
     def ledger_sign_fx(self) -> DataFrame:

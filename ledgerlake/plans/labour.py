@@ -13,6 +13,7 @@ from ledgerlake.functions.columns import fiscal_year
 from ledgerlake.operators.finance import GOLD_COLUMNS
 from ledgerlake.plans.common import Lake
 from ledgerlake.sources import sinks
+from ledgerlake.sources.sinks import stored
 
 HOURS_DETAIL_COLUMNS = [
     "id", "user_id", "full_name", "group_name", "jobcode_name", "Location", "Pillar", "date", "duration",
@@ -47,7 +48,7 @@ class LabourLake(Lake):
     def group_locations(self) -> DataFrame:
         """Few rows that several steps look up, so they are worked out once."""
         groups = timesheets.silver_time_groups_jobcodes(self.table("time_refs")).where(F.col("kind") == "group")
-        return self.stored(overrides.group_locations(groups, self.overrides("hours"), self.rules))
+        return stored(overrides.group_locations(groups, self.overrides("hours"), self.rules))
 
     @property
     def hours_enriched(self) -> DataFrame:
@@ -146,7 +147,7 @@ def labour_summary(spark: SparkSession, root: str) -> DataFrame:
     """Payroll and hours summaries of all three levels in one table."""
     lk = LabourLake(spark, root)
     levels = []
-    for level1 in (lk.stored(lk.payroll_level1), lk.stored(lk.hours_level1)):
+    for level1 in (stored(lk.payroll_level1), stored(lk.hours_level1)):
         level2 = labour.by_location(level1)
         levels += [(1, level1), (2, level2), (3, labour.by_pillar(level2))]
     return labour.stack_levels(levels)

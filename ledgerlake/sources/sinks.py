@@ -5,15 +5,27 @@
   rerun replaces only its own date (dynamic partition overwrite).
 * :func:`write_fanout` writes one folder per extract value in a single pass.
 * :func:`replace_partitions` rewrites only the partitions present in a batch.
+* :func:`stored` keeps an intermediate result under the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import checkpoint_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back: computed once, and
+    safe when executors are lost."""
+    path = f"{checkpoint_root(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool = False) -> None:
     """Replace the table at ``path``.

@@ -9,8 +9,11 @@ from collections import Counter
 from decimal import Decimal
 
 import duckdb
+import pytest
 
+from ledgerlake.operators import hierarchy, reports
 from ledgerlake.plans import accounting
+from ledgerlake.sources.rules import rules_from_rows
 
 PL_LAYOUTS = {
     10: ["TransactionDate", "TransactionType", "DocNumber", "Name", "Location", "Class", "Memo", "SplitAcc",
@@ -120,3 +123,40 @@ def test_aging_buckets_and_totals(spark, sf_mid):
     assert all(r.ReportDate == dt.date(2026, 12, 31) for r in got)
     for r in got:
         assert r.AmountCAD == (r.Amount * r.FXRate).quantize(Decimal("0.0001"))
+
+
+def _deep_tree(depth: int, wide: int) -> dict:
+    """Made-up report: sections within each other, with leaves and a named account at every fourth level."""
+    cells = [{"value": v, "id": i} for v, i in (("2025-01-02", ""), ("Bill", "7"), ("No", ""), ("", ""), ("Ann", "3"),
+                                                ("m", ""), ("s", "5"), ("12.5", ""), ("1", ""))]
+    node = {"type": "Data", "ColData": cells}
+    for level in range(depth, 0, -1):
+        name = f"{100000 + level} Account {level}" if level % 4 == 0 else f"Group {level}"
+        leaf = {"type": "Data", "ColData": [*cells[:5], {"value": f"level {level}"}, *cells[6:]]}
+        node = {"type": "Section", "Header": {"ColData": [{"value": name, "id": str(level) if level % 3 == 0 else ""}]},
+                "Rows": {"Row": [leaf] * wide + [node]}}
+    return {"Rows": {"Row": [node, {"type": "Section"}, {"type": "Data", "ColData": cells}]}}
+
+
+@pytest.mark.parametrize("long_body", [reports.LONG_BODY, 10])
+def test_sections_at_any_depth(spark, monkeypatch, long_body):
+    monkeypatch.setattr(reports, "LONG_BODY", long_body)
+    tree = _deep_tree(40, 2)
+    fetches = spark.createDataFrame([("BH", "GeneralLedger", json.dumps(tree)), ("CM", "GeneralLedger", None)],
+                                    "Corp string, report string, body string")
+    got = reports.report_leaves(fetches, rules_from_rows([])).collect()
+    expected = []
+    _walk(tree["Rows"]["Row"], None, None, expected)
+    assert Counter((r.Memo, r.AccNum, r.AccID) for r in got) == Counter(
+        (cells[5]["value"], header and "BH" + header[:6], ident and "BH" + ident) for cells, header, ident in expected)
+    assert len(got) == 82
+
+
+def test_outline_of_any_depth(spark):
+    # Made-up outline: an account 30 levels below the root, and a row whose parent is missing.
+    rows = [(0, "Account", None)] + [(i, f"L{i}", "Account" if i == 1 else f"L{i - 1}") for i in range(1, 30)]
+    rows += [(30, "BH 123456 Deep", "L29"), (31, "BH 222222 Lost", "nowhere")]
+    outline = spark.createDataFrame(rows, "row_no long, child string, parent string")
+    paths = {r.row_no: r.path for r in hierarchy.outline_paths(outline).collect()}
+    assert paths[30] == [f"L{i}" for i in range(1, 30)] + ["BH 123456 Deep"] and paths[0] == []
+    assert sorted(paths) == list(range(31))
