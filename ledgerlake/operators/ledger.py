@@ -8,12 +8,13 @@ broadcast back) and the final write.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import MONEY, RATE, prefixed, sql_map
+from ledgerlake.functions.columns import MONEY, RATE, fiscal_year, month_name, prefixed, sql_map
 from ledgerlake.sources.rules import Rules
 from ledgerlake.sources.tables import LEDGER_COLUMNS
 
@@ -70,11 +71,20 @@ def fx_rate_counts(converted: DataFrame) -> DataFrame:
     return converted.groupBy("FXRate").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def assert_single_fx_rate(converted: DataFrame) -> None:
-    """Fail if the converted ledger carries more than one exchange rate."""
-    rates = fx_rate_counts(converted).limit(2).count()
-    if rates > 1:
-        raise ValueError("ledger carries more than one FXRate")
+def watch_rates(converted: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """``converted`` and a check to call once it has been written.
+
+    The write itself gathers the rates it meets, so no extra pass is needed; the check fails
+    if they differ.
+    """
+    seen = Observation()
+    watched = converted.observe(seen, F.min("FXRate").alias("low"), F.max("FXRate").alias("high"))
+
+    def check() -> None:
+        if seen.get["low"] != seen.get["high"]:
+            raise ValueError(f"ledger carries more than one FXRate: {seen.get['low']} to {seen.get['high']}")
+
+    return watched, check
 
 
 def check_same_columns(store: DataFrame, batch: DataFrame) -> None:
@@ -99,3 +109,65 @@ def merge_by_cutoff(store: DataFrame, batch: DataFrame, keys: tuple[str, ...] =
             .where(F.col("_cutoff").isNull() | (F.col(date_col) < F.col("_cutoff")))
             .select(*store.columns))
     return kept.unionByName(batch.select(*store.columns))
+
+
+def quarter(date: str = "TransactionDate") -> Column:
+    """First day of the date's calendar quarter: how the stored ledger is partitioned."""
+    return F.trunc(date, "quarter")
+
+
+def changed_quarters(store: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored rows that a merge leaves alone, those it can change, and what replaces these.
+
+    ``store`` has the batch's columns and ``Quarter``.  Per report only the quarters from the
+    batch's earliest date on, and undated rows, can change; the bounds are literals, so Spark
+    prunes the other partitions.  The first and last frames make up :func:`merge_by_cutoff`.
+    """
+    check_same_columns(store.drop("Quarter"), batch)
+    cutoffs = batch.groupBy("Report").agg(F.min("TransactionDate").alias("first")).collect()  # a row for each report
+    touched = F.lit(False)
+    for cutoff in cutoffs:
+        later = F.lit(False) if cutoff["first"] is None else F.col("Quarter") >= F.trunc(F.lit(cutoff["first"]), "quarter")
+        touched = touched | ((F.col("Report") == cutoff.Report) & (later | F.col("Quarter").isNull()))
+    old, kept = store.where(touched), store.where(~F.coalesce(touched, F.lit(False)))
+    return kept, old, merge_by_cutoff(old.drop("Quarter"), batch).withColumn("Quarter", quarter())
+
+
+def reconcile(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Rows and amounts per corp, report and quarter on both sides, and the rows that only one has.
+
+    Rows are copies if corp, report, date, transaction, account and amount agree.  Copies are
+    counted, so a row stored three times and landed once gives two that are only stored.
+    """
+    copy = ["Corp", "Report", "TransactionDate", "TransactionID_partial", "AccID", "Amount"]
+    both = stored.select(*copy, F.lit(1).alias("s"), F.lit(0).alias("l")).unionByName(
+        landed.select(*copy, F.lit(0).alias("s"), F.lit(1).alias("l")))
+    counted = both.groupBy(*copy).agg(F.sum("s").alias("s"), F.sum("l").alias("l"))
+
+    def amount(count: str) -> Column:
+        return F.coalesce(F.sum(F.col("Amount") * F.col(count).cast("decimal(18,0)")), F.lit(0)).cast(MONEY)
+
+    return counted.groupBy("Corp", "Report", quarter().alias("QuarterStart")).agg(
+        F.sum("s").alias("StoredRows"), F.sum("l").alias("LandedRows"),
+        amount("s").alias("StoredAmount"), amount("l").alias("LandedAmount"),
+        F.sum(F.greatest(F.col("s") - F.col("l"), F.lit(0))).alias("OnlyStored"),
+        F.sum(F.greatest(F.col("l") - F.col("s"), F.lit(0))).alias("OnlyLanded"))
+
+
+def rate_effect(converted: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
+    """Monthly P&L of the US corps in USD, at the stored rate and at each row's own day's rate.
+
+    ``history`` has one ``rate`` for each ``day``.  Earlier dates take the stored rate, later
+    ones the last day's.  Rows are added up per corp and day before they meet the rates, so
+    the ledger is not joined; sums are exact and rounded once.
+    """
+    daily = (converted.where((F.col("Report") == "PL") & (F.col("Country") == "US"))
+             .groupBy("Corp", "TransactionDate").agg(F.sum("AmountAdj").cast("decimal(25,4)").alias("amount")))
+    last = history.agg(F.max("day").alias("last_day"))  # one row
+    rated = (daily.join(F.broadcast(last)).withColumn("day", F.least("TransactionDate", "last_day"))
+             .join(history.select("day", "rate"), "day", "left"))
+    stored_rate = F.lit(Decimal(rules.stored_rate)).cast(RATE)
+    one, own = F.sum(F.col("amount") * stored_rate), F.sum(F.col("amount") * F.coalesce("rate", stored_rate))
+    return rated.groupBy("Corp", fiscal_year("TransactionDate").alias("FiscalYear"), month_name("TransactionDate").alias("Month")).agg(
+        F.sum("amount").cast(MONEY).alias("AmountUSD"), one.cast(MONEY).alias("AmountOneRate"),
+        own.cast(MONEY).alias("AmountDayRate"), (own - one).cast(MONEY).alias("FXEffect"))

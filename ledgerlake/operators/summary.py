@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import MONEY
+from ledgerlake.sources.tables import BUDGET_MONTHS
 
 SUMMARY_KEYS = ["FiscalYear", "Month", "Location", "Pillar", "ProfitType", "DataType"]
 STATEMENT_KEYS = ["FiscalYear", "Month", "Location", "Pillar", "DataType"]
@@ -93,6 +94,25 @@ def income_statement(summary: DataFrame) -> DataFrame:
             .select(*SUMMARY_COLUMNS))
 
 
+def variance_to_date(statement: DataFrame) -> DataFrame:
+    """Budget beside actual for every statement line, for the month and the fiscal year so far.
+
+    A side without a row counts 0; months without any row get none, but later months include
+    them.  The running sums see the months of one line and year only, twelve at most.
+    """
+    line = ["FiscalYear", "Location", "Pillar", "ProfitType"]
+
+    def side(data_type: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("DataType") == data_type, F.col("AmountDisplay"))), F.lit(0)).cast(MONEY)
+
+    months = F.array(*[F.lit(month) for month in BUDGET_MONTHS])
+    so_far = Window.partitionBy(*line).orderBy(F.array_position(months, F.col("Month"))).rowsBetween(Window.unboundedPreceding, 0)
+    sides = (statement.groupBy(*line, "Month").agg(side("Budget").alias("Budget"), side("Actual").alias("Actual"))
+             .withColumn("Variance", (F.col("Actual") - F.col("Budget")).cast(MONEY)))
+    return sides.select("FiscalYear", "Month", "Location", "Pillar", "ProfitType", "Budget", "Actual", "Variance",
+                        *[F.sum(name).over(so_far).cast(MONEY).alias(f"{name}ToDate") for name in ("Budget", "Actual", "Variance")])
+
+
 def pillar_grain_violations(budget_actual: DataFrame) -> DataFrame:
     """Groups of (fiscal month, location, data type) carrying more than one pillar."""
     return (budget_actual.groupBy("FiscalYear", "Month", "Location", "DataType")

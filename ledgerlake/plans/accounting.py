@@ -7,12 +7,17 @@ snapshots the way a production run does.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerlake.operators import entities, ledger, quality, reports
 from ledgerlake.plans.common import RUN_DATE, Lake
 from ledgerlake.sources import sinks
+from ledgerlake.sources.tables import SCHEMAS
+
+#: Folder name that Spark gives the partition of a missing value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def account_classification(spark: SparkSession, root: str) -> DataFrame:
@@ -129,18 +134,55 @@ def write_silver(spark: SparkSession, root: str, out: str, as_of: dt.date = RUN_
                        f"{out}/linked_txn", column="TransactionType")
 
 
-def write_ledger_merge(spark: SparkSession, root: str, store_path: str, staging: str,
-                       as_of: dt.date = RUN_DATE) -> None:
-    """Merge a light load into the stored P&L and GL tables (partitioned by ``Report``).
+def ledger_source_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Quarters of the stored ledger beside the landed reports, to find those to load again."""
+    return ledger.reconcile(Lake(spark, root).ledger_detail, report_leaves(spark, root))
 
-    The merged rows are materialised in ``staging`` (a fresh folder on shared storage)
-    before they replace the store, because the store is also an input of the merge.
-    """
-    store = spark.read.parquet(store_path)
-    batch = report_leaves(spark, root, as_of, light=True)
-    merged = ledger.merge_by_cutoff(store, batch)
-    sinks.write_table(merged, staging, rebalance=True)
-    sinks.write_fanout(spark.read.parquet(staging), store_path, column="Report")
+
+def write_ledger_store(rows: DataFrame, store_path: str) -> None:
+    """Start a stored ledger: one partition for each report and quarter."""
+    placed = rows.withColumn("Quarter", ledger.quarter())
+    sinks.replace_partitions(placed.hint("rebalance", "Report", "Quarter"), store_path, ["Report", "Quarter"])
+
+
+def read_ledger_store(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.schema(f"{SCHEMAS['ledger_detail']}, Quarter date").parquet(store_path)
+
+
+@dataclass(frozen=True)
+class StagedMerge:
+    """A merged light load, worked out and stored but not yet part of the stored ledger."""
+
+    store_path: str
+    kept: DataFrame
+    rows: DataFrame
+    emptied: list[Row]
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str, store_path: str, as_of: dt.date) -> StagedMerge:
+        kept, old, new = ledger.changed_quarters(read_ledger_store(spark, store_path), report_leaves(spark, root, as_of, light=True))
+        rows, place = sinks.stored(new), ["Report", "Quarter"]
+        gone = old.select(*place).distinct().exceptAll(rows.select(*place).distinct())
+        return cls(store_path, kept, rows, gone.collect())  # some partitions of two reports
+
+    def merged(self) -> DataFrame:
+        """The whole ledger as it will be once published."""
+        return self.kept.unionByName(self.rows)
+
+    def publish(self) -> None:
+        """Swap in the changed partitions; files of all others stay as they are.
+
+        If a run ends half-way, publishing again completes it, as all rows are staged.
+        """
+        sinks.replace_partitions(self.rows.hint("rebalance", "Report", "Quarter"), self.store_path, ["Report", "Quarter"])
+        none = self.rows.drop("Report", "Quarter").where("false")
+        for place in self.emptied:
+            sinks.write_table(none, f"{self.store_path}/Report={place.Report}/Quarter={place.Quarter or NO_VALUE}")
+
+
+def write_ledger_merge(spark: SparkSession, root: str, store_path: str, as_of: dt.date = RUN_DATE) -> None:
+    """Merge a light load into the stored ledger, rewriting only the quarters it changes."""
+    StagedMerge.of(spark, root, store_path, as_of).publish()
 
 
 def write_aging(spark: SparkSession, root: str, out: str, report_date: dt.date = RUN_DATE) -> None:

@@ -63,6 +63,11 @@ def income_statement(spark: SparkSession, root: str) -> DataFrame:
     return summary.income_statement(BudgetLake(spark, root).profit_type_summary)
 
 
+def budget_variance_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Budget beside actual per statement line, for the month and the fiscal year so far."""
+    return summary.variance_to_date(income_statement(spark, root))
+
+
 def summary_grain_check(spark: SparkSession, root: str) -> DataFrame:
     """Budget-actual groups that more than one pillar would split."""
     return summary.pillar_grain_violations(BudgetLake(spark, root).budget_actual)

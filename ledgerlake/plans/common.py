@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import entities, finance, hierarchy, ledger
+from ledgerlake.operators import entities, finance, hierarchy, ledger, overrides
 from ledgerlake.sources.rules import OverrideRule, Rules, load_overrides, load_rules
 from ledgerlake.sources.sinks import stored
 from ledgerlake.sources.tables import read_table
@@ -59,14 +59,23 @@ class Lake:
         """
         return stored(entities.silver_accounts(self.table("entity_records"), self.account_classification))
 
+    @cached_property
+    def ledger_detail(self) -> DataFrame:
+        return self.table("ledger_detail")
+
     @cached_property
     def ledger_sign_fx(self) -> DataFrame:
-        return ledger.ledger_sign_fx(self.table("ledger_detail"), self.table("entity_records"), self.rules)
+        return ledger.ledger_sign_fx(self.ledger_detail, self.table("entity_records"), self.rules)
 
     @cached_property
     def gold_ledger(self) -> DataFrame:
         return finance.gold_finance_ledger(self.ledger_sign_fx, self.accounts, self.rules)
 
+    @cached_property
+    def corrected_ledger(self) -> DataFrame:
+        """The gold P&L after finance's ordered corrections."""
+        return overrides.override_ledger(self.gold_ledger, self.overrides("ledger"))
+
     @cached_property
     def monthly_actuals(self) -> DataFrame:
         return finance.monthly_sum(self.gold_ledger, self.rules)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import deliveries, finance, fx, ledger, overrides, quality
 from ledgerlake.plans.common import RUN_DATE, Lake
 from ledgerlake.sources import sinks
+from ledgerlake.sources.sinks import stored
 
 
 def location_pillars(spark: SparkSession, root: str) -> DataFrame:
@@ -53,14 +54,17 @@ def dashboard_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_finance(spark: SparkSession, root: str, out: str) -> None:
-    """Production run: check one rate, then write the gold P&L, accounts, actuals and
-    one extract folder per dashboard."""
+    """Production run: write the corrected gold P&L, accounts, the actuals summed from it and
+    one extract folder per dashboard.  Rows with differing rates fail the run before any
+    table is replaced."""
     lk = Lake(spark, root)
-    ledger.assert_single_fx_rate(lk.ledger_sign_fx)
-    sinks.write_table(lk.gold_ledger, f"{out}/gold_pl")
+    watched, check_rates = ledger.watch_rates(lk.corrected_ledger)
+    gold = stored(watched)
+    check_rates()
+    sinks.write_table(gold, f"{out}/gold_pl")
     sinks.write_table(finance.gold_accounts(lk.accounts, lk.rules), f"{out}/gold_accounts")
-    sinks.write_table(lk.monthly_actuals, f"{out}/actuals")
-    sinks.write_fanout(finance.dashboard_extracts(lk.gold_ledger), f"{out}/dashboards/gold_pl")
+    sinks.write_table(finance.monthly_sum(gold, lk.rules), f"{out}/actuals")
+    sinks.write_fanout(finance.dashboard_extracts(gold), f"{out}/dashboards/gold_pl")
 
 
 def fx_rate_select(spark: SparkSession, root: str) -> DataFrame:
@@ -75,10 +79,15 @@ def fx_rate_history(spark: SparkSession, root: str) -> DataFrame:
     return fx.fx_rate_history(lk.table("fx_quotes"), lk.rules)
 
 
+def fx_effect_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How the US corps' months change when each row takes its own day's rate."""
+    lk = Lake(spark, root)
+    return ledger.rate_effect(lk.ledger_sign_fx, fx.fx_rate_history(lk.table("fx_quotes"), lk.rules), lk.rules)
+
+
 def ledger_record_overrides(spark: SparkSession, root: str) -> DataFrame:
     """The gold P&L with finance's ordered corrections of location, pillar and corp."""
-    lk = Lake(spark, root)
-    return overrides.override_ledger(lk.gold_ledger, lk.overrides("ledger"))
+    return Lake(spark, root).corrected_ledger
 
 
 def uncovered_ledger_locations(spark: SparkSession, root: str) -> DataFrame:

@@ -340,3 +340,51 @@ FROM gold g JOIN (VALUES ('Produce'), ('Grain'), ('Cattle'), ('Seed')) AS d(dash
 REPORT_SLICE_STREAM_LATEST = """SELECT arg_max(slice_id, (fetched_at, slice_id)) AS slice_id, Corp, report, slice_start,
        timezone('UTC', max(fetched_at)) AS fetched_at
 FROM report_slices GROUP BY Corp, report, slice_start"""
+
+_RATE_HISTORY_CTES = f"""
+quotes AS (SELECT *, CAST(timezone('UTC', observed_at) AS DATE) AS day FROM fx_quotes WHERE pair = 'USDCAD'),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM quotes),
+latest AS (
+  SELECT d.day, q.provider, arg_max({{'rate': q.rate, 'priority': q.priority, 'id': q.quote_id}},
+                                    (q.observed_at, q.quote_id)) AS q
+  FROM days d JOIN quotes q ON q.day <= d.day GROUP BY d.day, q.provider
+),
+chosen AS (
+  SELECT day, arg_min({{'rate': CAST(q.rate AS DECIMAL(12,6)), 'provider': provider}}, (q.priority, -q.id)) AS b
+  FROM latest WHERE q.rate > 0.5 AND q.rate < 3.0 AND NOT isnan(q.rate) GROUP BY day
+),
+kept AS (SELECT day, last_value(b IGNORE NULLS) OVER (ORDER BY day) AS b FROM days LEFT JOIN chosen USING (day)),
+rate_history AS (SELECT day, coalesce(b.rate, {_RATE}) AS rate, coalesce(b.provider, 'stored') AS provider FROM kept)"""
+
+FX_RATE_HISTORY = f"""WITH {_RATE_HISTORY_CTES}
+SELECT day, rate, provider FROM rate_history"""
+
+FX_EFFECT_BY_MONTH = f"""WITH {_LEDGER_SIGN_FX_CTE}, {_RATE_HISTORY_CTES},
+rated AS (
+  SELECT l.Corp, l.TransactionDate AS d, CAST(l.AmountAdj AS DECIMAL(28,4)) AS amount,
+         coalesce(h.rate, {_RATE}) AS rate
+  FROM ledger_sign_fx l LEFT JOIN rate_history h
+    ON h.day = least(l.TransactionDate, (SELECT max(day) FROM rate_history))
+  WHERE l.Report = 'PL' AND l.Country = 'US'
+)
+SELECT Corp, CAST(year(d) + CASE WHEN month(d) >= 11 THEN 1 ELSE 0 END AS INTEGER) AS FiscalYear, monthname(d) AS Month,
+       CAST(sum(amount) AS DECIMAL(19,4)) AS AmountUSD, CAST(sum(amount * {_RATE}) AS DECIMAL(19,4)) AS AmountOneRate,
+       CAST(sum(amount * rate) AS DECIMAL(19,4)) AS AmountDayRate,
+       CAST(sum(amount * rate) - sum(amount * {_RATE}) AS DECIMAL(19,4)) AS FXEffect
+FROM rated GROUP BY ALL"""
+
+BUDGET_VARIANCE_TO_DATE = f"""WITH statement AS ({INCOME_STATEMENT}),
+sides AS (
+  SELECT FiscalYear, Month, Location, Pillar, ProfitType,
+         coalesce(sum(AmountDisplay) FILTER (WHERE DataType = 'Budget'), 0) AS Budget,
+         coalesce(sum(AmountDisplay) FILTER (WHERE DataType = 'Actual'), 0) AS Actual,
+         list_position(['November', 'December', 'January', 'February', 'March', 'April', 'May', 'June', 'July',
+                        'August', 'September', 'October'], Month) AS place
+  FROM statement GROUP BY ALL
+)
+SELECT a.FiscalYear, a.Month, a.Location, a.Pillar, a.ProfitType, any_value(a.Budget) AS Budget,
+       any_value(a.Actual) AS Actual, any_value(a.Actual - a.Budget) AS Variance, sum(b.Budget) AS BudgetToDate,
+       sum(b.Actual) AS ActualToDate, sum(b.Actual - b.Budget) AS VarianceToDate
+FROM sides a JOIN sides b ON a.FiscalYear = b.FiscalYear AND a.Location = b.Location AND a.Pillar = b.Pillar
+  AND a.ProfitType = b.ProfitType AND b.place <= a.place
+GROUP BY a.FiscalYear, a.Month, a.Location, a.Pillar, a.ProfitType"""

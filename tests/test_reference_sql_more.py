@@ -17,6 +17,9 @@ CASES = [
     ("units_coverage", labour.units_coverage, labour_sql.UNITS_COVERAGE),
     ("fx_quote_stream_rate", jobs.fx_quote_stream_rate, finance_sql.FX_RATE_SELECT),
     ("report_slice_stream_latest", jobs.report_slice_stream_latest, finance_sql.REPORT_SLICE_STREAM_LATEST),
+    ("fx_rate_history", finance.fx_rate_history, finance_sql.FX_RATE_HISTORY),
+    ("fx_effect_by_month", finance.fx_effect_by_month, finance_sql.FX_EFFECT_BY_MONTH),
+    ("budget_variance_to_date", budget.budget_variance_to_date, finance_sql.BUDGET_VARIANCE_TO_DATE),
     ("timesheet_stream_merge", jobs.timesheet_stream_merge, labour_sql.SILVER_TIMESHEETS),
 ]
 

@@ -68,13 +68,3 @@ def test_production_runs_write_their_tables(spark, sf_small, scratch):
         allocation.monthly_actuals_allocated(spark, sf_small).count()
     assert read(f"{out}/gold/weekly_bank").count() == banking.bank_activity_match(spark, sf_small).count()
     assert read(f"{out}/labour/labour_summary").count() == labour.labour_summary(spark, sf_small).count()
-
-
-def test_ledger_merge_run_replaces_the_store(spark, sf_small, scratch):
-    from ledgerlake.plans import accounting
-    from ledgerlake.sources.tables import read_table
-
-    store = f"{scratch}/store"
-    sinks.write_fanout(read_table(spark, sf_small, "ledger_detail"), store, column="Report")
-    accounting.write_ledger_merge(spark, sf_small, store, f"{scratch}/staging")
-    assert spark.read.parquet(store).count() == accounting.ledger_merge_by_cutoff(spark, sf_small).count()
