@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import first_match, prefixed
+from ledgerlake.functions.columns import MONEY, first_match, prefixed, week_monday
 from ledgerlake.operators import entities
 
 # Candidate sources of a transaction's activity account, best first:
@@ -44,24 +44,22 @@ def txn_account_map(documents: DataFrame, entity_records: DataFrame) -> DataFram
     and journal lines (journal lines on bank accounts excluded).  The winner per id has
     the best priority, then the lowest line position, then the smaller account id.
     ``min_by`` aggregates partially before the shuffle, so a busy id costs one row per
-    task.
+    task.  Documents are read twice, once for their links and once for their lines.
     """
     links = entities.linked_txn(documents, entity_records, keep_position=True)
     link_priority = first_match([(F.col("entity") == e, F.lit(p)) for p, e in LINK_CANDIDATES], F.lit(None))
-    cands = [links.where(F.col("entity").isin(*[e for _, e in LINK_CANDIDATES]))
-             .select("TxnId", "TxnType", "AccID", link_priority.alias("priority"), "line_pos")]
+    linked = (links.where(F.col("entity").isin(*[e for _, e in LINK_CANDIDATES]))
+              .select("TxnId", "TxnType", "AccID", link_priority.alias("priority"), "line_pos"))
     facts = entities.fact_lines(documents.where(F.col("entity").isin(*[e for _, e, _ in FACT_CANDIDATES])),
                                 entity_records, keep_position=True)
-    banks = bank_accounts(entity_records).select("AccID")
-    for priority, entity, txn_type in FACT_CANDIDATES:
-        rows = facts.where(F.col("TransactionType") == entity)
-        if entity == "JournalEntry":
-            rows = rows.join(banks, "AccID", "left_anti")
-        cands.append(rows.select(F.col("TransactionID_partial").alias("TxnId"), F.lit(txn_type).alias("TxnType"),
-                                 "AccID", F.lit(priority).alias("priority"), "line_pos"))
-    allc = cands[0]
-    for c in cands[1:]:
-        allc = allc.unionByName(c)
+    entity = F.col("TransactionType")
+    banks = bank_accounts(entity_records).select("AccID", F.lit(True).alias("is_bank")).distinct()
+    explained = (facts.join(banks, "AccID", "left")
+                 .where((entity != "JournalEntry") | F.col("is_bank").isNull())
+                 .select(F.col("TransactionID_partial").alias("TxnId"),
+                         first_match([(entity == e, F.lit(t)) for _, e, t in FACT_CANDIDATES], None).alias("TxnType"), "AccID",
+                         first_match([(entity == e, F.lit(p)) for p, e, _ in FACT_CANDIDATES], None).alias("priority"), "line_pos"))
+    allc = linked.unionByName(explained)
     best = allc.groupBy("TxnId").agg(
         F.min_by(F.struct("TxnType", "AccID"), F.struct("priority", "line_pos", "AccID", "TxnType")).alias("w"))
     return best.select("TxnId", "w.TxnType", "w.AccID")
@@ -119,3 +117,18 @@ def unmatched_bank_report(matched: DataFrame) -> DataFrame:
     """Non-transfer bank movements that no activity account explains, by type."""
     return (matched.where((F.col("TransactionType") != "Transfer") & F.col("ActivityAccID").isNull())
             .groupBy("TransactionType").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def weekly_cash_flow(categorized: DataFrame) -> DataFrame:
+    """Money into and out of each bank account per week, by category of what caused it.
+
+    Movements that nothing explains form a group of their own.  Amounts stay in the bank
+    account's currency; a missing amount counts as a movement of 0.
+    """
+    amount = F.coalesce("BankAmount", F.lit(0).cast(MONEY))
+    none = F.lit(0).cast(MONEY)
+    flow = categorized.groupBy("BankAccID", week_monday("TransactionDate").alias("Week"), "ProfitType", "Category").agg(
+        F.max("Currency").alias("Currency"), F.sum(F.greatest(amount, none)).cast(MONEY).alias("Inflow"),
+        F.sum(F.least(amount, none)).cast(MONEY).alias("Outflow"), F.sum(amount).cast(MONEY).alias("Net"),
+        F.count(F.lit(1)).alias("Movements"))
+    return flow.select("BankAccID", "Week", "ProfitType", "Category", "Currency", "Inflow", "Outflow", "Net", "Movements")

@@ -37,6 +37,11 @@ def bank_category_overrides(spark: SparkSession, root: str, as_of: dt.date = RUN
     return overrides.categorize_bank_activity(bank_activity_match(spark, root, as_of), lk.accounts, lk.overrides("bank"))
 
 
+def weekly_cash_flow(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Inflow and outflow of each bank account per week and category."""
+    return banking.weekly_cash_flow(bank_category_overrides(spark, root, as_of))
+
+
 def unmatched_bank_report(spark: SparkSession, root: str) -> DataFrame:
     """Count of unexplained bank movements per transaction type."""
     return banking.unmatched_bank_report(bank_activity_match(spark, root))

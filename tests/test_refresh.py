@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import ledger, summary
-from ledgerlake.plans import accounting, budget, refresh
+from ledgerlake.plans import accounting, banking, budget, refresh
 from ledgerlake.sources.rules import rules_from_rows
 from ledgerlake.sources.tables import LEDGER_COLUMNS, SCHEMAS, read_table
 
@@ -127,3 +127,13 @@ def test_variance_adds_up_over_missing_months(spark):
                                       "FiscalYear int, Month string, Location string, Pillar string, ProfitType string, DataType string, AmountDisplay decimal(19,4)")
     got = {r.Month: tuple(r)[5:] for r in summary.variance_to_date(statement).collect()}
     assert got == {"November": (100, 0, -100, 100, 0, -100), "December": (0, 80, 80, 100, 80, -20), "January": (50, 90, 40, 150, 170, 20)}
+
+
+def test_cash_flow_keeps_every_movement(spark, sf_mid):
+    flow = banking.weekly_cash_flow(spark, sf_mid).collect()
+    activity = banking.bank_activity(spark, sf_mid).groupBy("BankAccID").agg(F.sum("BankAmount").alias("net"), F.count("*").alias("n")).collect()
+    for bank in activity:
+        of = [r for r in flow if r.BankAccID == bank.BankAccID]
+        assert (sum(r.Net for r in of), sum(r.Movements for r in of)) == (bank.net or 0, bank.n)
+    assert flow and all(r.Outflow <= 0 <= r.Inflow and r.Inflow + r.Outflow == r.Net and r.Week.weekday() == 0 for r in flow)
+    assert len({tuple(r)[:4] for r in flow}) == len(flow)
