@@ -112,7 +112,9 @@ def judge_urls(addresses: DataFrame, rules: list[UrlRule]) -> DataFrame:
     The rule that fits decides; its addresses also train the character models, and the middle
     between the mean scores of both kinds is the threshold for all others. Where either kind
     is missing there is nothing to tell apart, and addresses without a rule are allowed.
+    Columns of these names that `addresses` has already are replaced.
     """
+    addresses = addresses.drop("host", "path", "rule", "ruled", "found", "verdict", "score")
     judged = ruled(addresses.withColumns(url_parts(F.col("url"))), rules)
     examples = judged.filter(F.col("ruled").isNotNull()).select("url", (F.col("ruled") == "allow").alias("accepted"))
     score = mean_ratio(F.col("url"), log_ratios(examples))

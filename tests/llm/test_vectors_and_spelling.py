@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import fingerprints, neighbours, spelling, top_scores, whitening
+from ledgerlake.llm import fingerprints, neighbours, spelling, top_scores, url_filter, whitening
 from ledgerlake.llm.common import whole_vectors
+from ledgerlake.llm.queries import SITE_RULES
 
 VECTORS = "vec_id long, embedding array<float>, x string, is_query string"
 
@@ -172,3 +173,11 @@ def test_long_texts_without_common_words_are_split_once(spark):
     started = time.monotonic()
     assert table.select(F.size(fingerprints.signatures(F.col("text")))).first()[0] > 5_000
     assert time.monotonic() - started < 10
+
+
+def test_addresses_with_columns_of_the_same_names(spark):
+    rows = [("https://a.example.net/en/x", "r", "v", "h", True), (None, None, None, None, None)]
+    table = spark.createDataFrame(rows, "url string, rule string, verdict string, host string, ruled boolean")
+    got = url_filter.judge_urls(table, SITE_RULES)
+    assert sorted(got.columns) == ["host", "path", "rule", "score", "url", "verdict"]
+    assert {(r.host, r.rule, r.verdict) for r in got.collect()} == {("a.example.net", "example.net/en/", "allow"), ("", None, "allow")}
