@@ -10,6 +10,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import entities, ledger, quality, reports
 from ledgerlake.plans.common import RUN_DATE, Lake
@@ -75,10 +76,15 @@ def report_slice_selection(spark: SparkSession, root: str, as_of: dt.date = RUN_
 
 def report_leaves(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE, light: bool = False) -> DataFrame:
     """Ledger detail flattened from the current P&L and general-ledger fetches."""
-    lk = Lake(spark, root)
-    slices = lk.table("report_slices")
-    chosen = reports.select_slices(slices, as_of, light, reports=tuple(reports.REPORT_CODES))
-    return reports.report_leaves(reports.current_bodies(slices, chosen), lk.rules)
+    return current_leaves(Lake(spark, root), as_of, light)
+
+
+def current_leaves(lk: Lake, as_of: dt.date, light: bool) -> DataFrame:
+    """Ledger detail of the current fetches; other reports and quarters are not read."""
+    slices = lk.table("report_slices").where(F.col("report").isin(*reports.REPORT_CODES))
+    if light:
+        slices = reports.of_light_load(slices, as_of)
+    return reports.report_leaves(reports.current_bodies(slices, reports.select_slices(slices)), lk.rules)
 
 
 def ledger_merge_by_cutoff(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE) -> DataFrame:
@@ -90,10 +96,12 @@ def ledger_merge_by_cutoff(spark: SparkSession, root: str, as_of: dt.date = RUN_
 
 def aging_detail(spark: SparkSession, root: str, report_date: dt.date = RUN_DATE) -> DataFrame:
     """Open payables by aging bucket from the current aging fetches."""
-    lk = Lake(spark, root)
-    slices = lk.table("report_slices")
-    chosen = reports.select_slices(slices, reports=(reports.AGING_REPORT,))
-    return reports.aging_detail(reports.current_bodies(slices, chosen), lk.rules, report_date)
+    return current_aging(Lake(spark, root), report_date)
+
+
+def current_aging(lk: Lake, report_date: dt.date) -> DataFrame:
+    slices = lk.table("report_slices").where(F.col("report") == reports.AGING_REPORT)
+    return reports.aging_detail(reports.current_bodies(slices, reports.select_slices(slices)), lk.rules, report_date)
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -107,12 +115,16 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_silver(spark: SparkSession, root: str, out: str, as_of: dt.date = RUN_DATE) -> None:
-    """Production run of the accounting silver layer.
+    """Production run of the accounting silver layer over the landed tables."""
+    write_silver_tables(Lake(spark, root), out, as_of)
+
+
+def write_silver_tables(lk: Lake, out: str, as_of: dt.date) -> None:
+    """Write the accounting silver layer.
 
     Dimensions are written as current tables plus a monthly snapshot; facts and link
     tables are written one folder per document type in a single pass each.
     """
-    lk = Lake(spark, root)
     er = lk.table("entity_records")
     snap = sinks.monthly_snapshot_date(as_of)
     sinks.write_table(lk.account_classification, f"{out}/account_classification")
@@ -160,7 +172,11 @@ class StagedMerge:
 
     @classmethod
     def of(cls, spark: SparkSession, root: str, store_path: str, as_of: dt.date) -> StagedMerge:
-        kept, old, new = ledger.changed_quarters(read_ledger_store(spark, store_path), report_leaves(spark, root, as_of, light=True))
+        return cls.of_batch(report_leaves(spark, root, as_of, light=True), store_path)
+
+    @classmethod
+    def of_batch(cls, batch: DataFrame, store_path: str) -> StagedMerge:
+        kept, old, new = ledger.changed_quarters(read_ledger_store(batch.sparkSession, store_path), batch)
         rows, place = sinks.stored(new), ["Report", "Quarter"]
         gone = old.select(*place).distinct().exceptAll(rows.select(*place).distinct())
         return cls(store_path, kept, rows, gone.collect())  # some partitions of two reports

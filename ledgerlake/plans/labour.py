@@ -12,6 +12,7 @@ from ledgerlake.functions.classify import pillar
 from ledgerlake.functions.columns import fiscal_year
 from ledgerlake.operators.finance import GOLD_COLUMNS
 from ledgerlake.plans.common import Lake
+from ledgerlake.plans.time import refresh_time_store
 from ledgerlake.sources import sinks
 from ledgerlake.sources.sinks import stored
 
@@ -36,10 +37,18 @@ class LabourLake(Lake):
                                              "TransactionDate")
         return assigned.select(*GOLD_COLUMNS, "PPNum", "PPName", "Cycle")
 
-    @property
+    @cached_property
     def timesheets(self) -> DataFrame:
         return timesheets.silver_timesheets(self.table("timesheet_rows"))
 
+    @property
+    def time_users(self) -> DataFrame:
+        return timesheets.silver_time_users(self.table("time_refs"))
+
+    @property
+    def time_jobcodes(self) -> DataFrame:
+        return timesheets.silver_time_groups_jobcodes(self.table("time_refs")).where(F.col("kind") == "jobcode")
+
     @property
     def payroll_rolled_up(self) -> DataFrame:
         return overrides.roll_up_payroll(self.payroll_periods, self.overrides("payroll"), self.rules)
@@ -50,17 +59,13 @@ class LabourLake(Lake):
         groups = timesheets.silver_time_groups_jobcodes(self.table("time_refs")).where(F.col("kind") == "group")
         return stored(overrides.group_locations(groups, self.overrides("hours"), self.rules))
 
-    @property
+    @cached_property
     def hours_enriched(self) -> DataFrame:
         """Timesheets with user, group and job code names (before pay periods)."""
-        refs = self.table("time_refs")
-        users = timesheets.silver_time_users(refs)
-        dims = timesheets.silver_time_groups_jobcodes(refs)
         groups = self.group_locations.select("group_id", "group_name", "Location")
-        jobs = dims.where(F.col("kind") == "jobcode").select(
-            F.col("ref_id").alias("jobcode_id"), F.col("name").alias("jobcode_name"))
+        jobs = self.time_jobcodes.select(F.col("ref_id").alias("jobcode_id"), F.col("name").alias("jobcode_name"))
         ts = self.timesheets
-        enriched = (ts.join(users.select("user_id", "full_name", "group_id"), "user_id", "left")
+        enriched = (ts.join(self.time_users.select("user_id", "full_name", "group_id"), "user_id", "left")
                     .join(groups, "group_id", "left")
                     .join(jobs, "jobcode_id", "left"))
         return (enriched
@@ -82,6 +87,36 @@ class LabourLake(Lake):
         return labour.by_period(self.hours_detail, self.units, self.rules, F.col("duration"), "Hours")
 
 
+    @property
+    def summary(self) -> DataFrame:
+        """Payroll and hours of all three levels in one table."""
+        levels = []
+        for level1 in (stored(self.payroll_level1), stored(self.hours_level1)):
+            level2 = labour.by_location(level1)
+            levels += [(1, level1), (2, level2), (3, labour.by_pillar(level2))]
+        return labour.stack_levels(levels)
+
+
+class StoredTimeLake(LabourLake):
+    """The labour inputs with timesheets, users and job codes from a refreshed store."""
+
+    def __init__(self, spark: SparkSession, root: str, store: str):
+        super().__init__(spark, root)
+        self.store = store
+
+    @cached_property
+    def timesheets(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.store}/timesheets")
+
+    @property
+    def time_users(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.store}/users")
+
+    @property
+    def time_jobcodes(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.store}/jobcodes")
+
+
 def location_units(spark: SparkSession, root: str) -> DataFrame:
     """Units per location with pillar."""
     lk = Lake(spark, root)
@@ -145,12 +180,7 @@ def hours_by_pillar(spark: SparkSession, root: str) -> DataFrame:
 
 def labour_summary(spark: SparkSession, root: str) -> DataFrame:
     """Payroll and hours summaries of all three levels in one table."""
-    lk = LabourLake(spark, root)
-    levels = []
-    for level1 in (stored(lk.payroll_level1), stored(lk.hours_level1)):
-        level2 = labour.by_location(level1)
-        levels += [(1, level1), (2, level2), (3, labour.by_pillar(level2))]
-    return labour.stack_levels(levels)
+    return LabourLake(spark, root).summary
 
 
 def units_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +203,7 @@ def hours_location_rules(spark: SparkSession, root: str) -> DataFrame:
 def unmapped_time_groups(spark: SparkSession, root: str) -> DataFrame:
     """Time-tracking groups without a ledger location and the hours lost to the summaries."""
     lk = LabourLake(spark, root)
-    return overrides.unmapped_groups(lk.group_locations, timesheets.silver_time_users(lk.table("time_refs")), lk.timesheets)
+    return overrides.unmapped_groups(lk.group_locations, lk.time_users, lk.timesheets)
 
 
 def labour_cost_per_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -188,22 +218,43 @@ def pay_calendar_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_labour(spark: SparkSession, root: str, out: str) -> None:
-    """Production run: write details and the three summary levels of payroll and hours.
+    """Production run over the landed tables: see :func:`write_labour_tables`."""
+    lk = LabourLake(spark, root)
+    lk.__dict__["timesheets"] = stored(lk.timesheets)
+    write_labour_tables(lk, out)
+
+
+def refresh_labour(spark: SparkSession, root: str, pages: str, store: str, out: str) -> DataFrame:
+    """Production run from freshly landed time-tracking pages to the labour summary.
+
+    The log of pages brings the stored timesheets, users and job codes up to date; hours are
+    then summed from these, beside payroll from the ledger.  Returns the written summary.
+    """
+    refresh_time_store(spark, pages, store)
+    write_labour_tables(StoredTimeLake(spark, root, store), out)
+    return spark.read.parquet(f"{out}/labour_summary")
+
+
+def write_labour_tables(lk: LabourLake, out: str) -> None:
+    """Write details and the three summary levels of payroll and hours.
 
     Fails if a dimension join changed the timesheet row count or if a location carries
     more than one pillar; rows outside every pay period are written as a report.
     """
-    lk = LabourLake(spark, root)
+    # Both are stored tables by now, so counting them reads no rows.
+    lk.__dict__["hours_enriched"] = stored(lk.hours_enriched)
     if lk.hours_enriched.count() != lk.timesheets.count():
         raise ValueError("a time dimension join changed the timesheet row count")
-    level1 = lk.payroll_level1.unionByName(lk.hours_level1)
-    if labour.locations_with_several_pillars(level1).limit(1).count():
+    summary = stored(lk.summary)
+    if not labour.locations_with_several_pillars(summary.where("level = 1")).isEmpty():
         raise ValueError("a labour location carries more than one pillar")
     sinks.write_table(lk.payroll_rolled_up, f"{out}/payroll_detail")
-    sinks.write_table(unmapped_time_groups(spark, root), f"{out}/unmapped_time_groups")
+    sinks.write_table(overrides.unmapped_groups(lk.group_locations, lk.time_users, lk.timesheets), f"{out}/unmapped_time_groups")
     sinks.write_table(labour.rows_outside_periods(lk.payroll_periods), f"{out}/payroll_outside_periods")
     sinks.write_table(labour.pay_period_dimension(lk.payroll_periods), f"{out}/pay_periods")
     sinks.write_table(lk.hours_detail, f"{out}/hours_detail")
     sinks.write_table(labour.location_units(lk.table("site_inputs"), lk.rules), f"{out}/location_units")
     sinks.write_table(lk.units, f"{out}/units")
-    sinks.write_table(labour_summary(spark, root), f"{out}/labour_summary")
+    for level in (1, 2, 3):
+        sinks.write_table(summary.where(F.col("level") == level), f"{out}/labour_level_{level}")
+    sinks.write_table(summary, f"{out}/labour_summary")

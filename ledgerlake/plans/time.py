@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import timesheets
 from ledgerlake.plans.common import Lake
 from ledgerlake.sources import sinks
+from ledgerlake.sources.landed import read_page_log
+from ledgerlake.sources.sinks import stored
 
 
 def silver_timesheets(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +45,7 @@ def refresh_timesheets(spark: SparkSession, batch_rows: DataFrame, store_path: s
     disappear; weeks the batch does not touch are left on disk as they are.
     """
     batch = timesheets.silver_timesheets(batch_rows)
-    sinks.replace_partitions(batch, store_path, ["weekof"])
+    sinks.replace_partitions(batch.hint("rebalance", "weekof"), store_path, ["weekof"])
 
 
 def upsert_time_dimensions(spark: SparkSession, refs: DataFrame, users_path: str, jobcodes_path: str,
@@ -66,3 +70,11 @@ def upsert_time_dimensions(spark: SparkSession, refs: DataFrame, users_path: str
         merged = new if old is None else timesheets.upsert(old, new, key)
         sinks.write_table(merged, f"{staging}/{name}")
         sinks.write_table(spark.read.parquet(f"{staging}/{name}"), path)
+
+
+def refresh_time_store(spark: SparkSession, pages: str, store: str) -> None:
+    """Bring the stored timesheets, users and job codes under ``store`` up to date with a
+    log of landed pages; a second run over the same pages changes nothing."""
+    sheets, refs = read_page_log(spark, pages)
+    refresh_timesheets(spark, sheets, f"{store}/timesheets")
+    upsert_time_dimensions(spark, stored(refs), f"{store}/users", f"{store}/jobcodes", f"{store}/staging/{uuid.uuid4().hex}")

@@ -7,7 +7,11 @@ loudly instead of drifting, and only the declared columns are scanned.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 REF = "struct<value:string>"
 
@@ -123,12 +127,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_documents_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed accounting documents (JSON arrays, one file per corp and entity).
+def columns_of(table: str) -> list[str]:
+    """Names of the columns that ``table`` is declared with."""
+    return StructType.fromDDL(SCHEMAS[table]).names
+
+
+def or_empty(spark: SparkSession, schema: str, read: Callable[[], DataFrame]) -> DataFrame:
+    """What ``read`` gives, or no rows if nothing has landed under its path yet."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
-    The files sit in ``<path>/Corp=<code>/entity=<name>/`` folders; ``Corp`` and
-    ``entity`` come from the folder names, so a corp's files can be pruned by filter.
+def read_landed_json(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Landed accounting files as ``table`` holds them: ``txn_documents`` or ``entity_records``.
+
+    A file is a JSON array of records.  The files sit in ``<path>/Corp=<code>/entity=<name>/``
+    folders, which give ``Corp`` and ``entity``, so a corp's files can be pruned by filter.
     Missing and empty files contribute no rows.
     """
-    schema = SCHEMAS["txn_documents"].replace("Corp string, entity string, ", "")
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    schema = SCHEMAS[table]
+    rows = or_empty(spark, schema, lambda: spark.read.schema(schema).option("multiLine", True).json(path))
+    return rows.select(*columns_of(table))
+
+
+def read_documents_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed accounting documents of all types."""
+    return read_landed_json(spark, path, "txn_documents")

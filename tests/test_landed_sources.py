@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import timesheets
-from ledgerlake.sources.landed import read_budget_sheets, read_timesheet_pages
-from ledgerlake.sources.tables import read_documents_json, read_table
+from ledgerlake.operators.reports import of_light_load
+from ledgerlake.sources.landed import read_budget_sheets, read_page_log, read_report_files, read_timesheet_pages
+from ledgerlake.sources.tables import columns_of, read_documents_json, read_landed_json, read_table
 
 RECORD_FIELDS = ["id", "user_id", "jobcode_id", "created_by_user_id", "state", "start", "end", "duration", "date",
                  "tz", "type", "on_the_clock", "notes", "last_modified"]
@@ -51,3 +54,44 @@ def test_documents_json_round_trip(spark, sf_small, scratch):
     assert back.count() == docs.count()
     keys = ["Corp", "entity", "Id", "TxnDate", "TotalAmt", "Line"]
     assert Counter(map(repr, back.select(*keys).collect())) == Counter(map(repr, docs.select(*keys).collect()))
+
+
+def test_page_log_gives_timesheets_users_and_job_codes(spark, scratch):
+    # Pages made up for this test: user 7 comes twice, renamed on the later page.
+    pages = ['{"organisation":"Big Farm","page":%d,"fetched_at":"2026-01-0%dT00:00:00Z","results":{"timesheets":{"%d":'
+             '{"id":%d,"user_id":7,"jobcode_id":3,"duration":3600}}},"supplemental_data":{"users":{"7":{"id":7,'
+             '"last_name":"%s","group_id":1}},"jobcodes":{"3":{"id":3,"name":"Calving"}}}}' % (n, n, n, n, name)
+             for n, name in ((1, "Old"), (2, "New"))]
+    empty = '{"organisation":"Big Farm","page":3,"fetched_at":"2026-01-03T00:00:00Z","results":{"timesheets":{}}}'
+    spark.createDataFrame([(p,) for p in [*pages, empty]], "value string").write.text(f"{scratch}/log")
+    sheets, refs = read_page_log(spark, f"{scratch}/log")
+    assert sheets.columns == columns_of("timesheet_rows") and refs.columns == columns_of("time_refs")
+    assert sorted((r.id, r.page, r.duration) for r in sheets.collect()) == [(1, 1, 3600), (2, 2, 3600)]
+    assert sorted((r.kind, r.id, r.last_name or r["name"]) for r in refs.collect()) == [("jobcode", 3, "Calving"), ("user", 7, "New")]
+
+
+def test_report_files_are_pruned_by_quarter(spark, sf_mid, scratch):
+    slices = read_table(spark, sf_mid, "report_slices")
+    slices.write.partitionBy("report", "slice_start", "slice_end", "Corp", "fetched_at", "slice_id").text(f"{scratch}/reports")
+    back = read_report_files(spark, f"{scratch}/reports")
+    key = ["slice_id", "Corp", "report", "slice_start", "slice_end", "fetched_at", F.trim(F.translate("body", "\n", "")).alias("b")]
+    assert Counter(back.select(*key).collect()) == Counter(slices.select(*key).collect())
+    light = of_light_load(back, dt.date(2026, 12, 31))
+    plan = light._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "slice_start" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert set(light.inputFiles()) >= {r.f for r in light.select(F.input_file_name().alias("f")).collect()}
+
+
+def test_missing_and_empty_files_give_no_rows(spark, scratch):
+    for table in ("txn_documents", "entity_records"):
+        assert read_landed_json(spark, f"{scratch}/none", table).isEmpty()
+    assert read_report_files(spark, f"{scratch}/none").isEmpty()
+    assert all(rows.isEmpty() for rows in read_page_log(spark, f"{scratch}/none"))
+    folder = f"{scratch}/records/Corp=AB/entity=Term"
+    os.makedirs(folder)
+    open(f"{folder}/nothing.json", "w").close()
+    assert read_landed_json(spark, f"{scratch}/records", "entity_records").isEmpty()
+    with open(f"{folder}/some.json", "w") as file:
+        file.write('[{"Id": "1", "Name": "Net 30"},\n {"Id": "2"}]')
+    assert sorted((r.Corp, r.entity, r.Id) for r in read_landed_json(spark, f"{scratch}/records", "entity_records").collect()) == [
+        ("AB", "Term", "1"), ("AB", "Term", "2")]
