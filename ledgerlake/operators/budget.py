@@ -59,6 +59,18 @@ def budget_long(budget_wide: DataFrame, entity_records: DataFrame, rules: Rules)
     return budget_rows(budget_wide, entity_records, rules).select(*BUDGET_ACTUAL_COLUMNS)
 
 
+def restated_budget(finished: DataFrame, rules: Rules, excluded_location: str) -> DataFrame:
+    """A finished budget with today's locations and pillars, to stack with current ones.
+
+    Rows of ``excluded_location``, as the budget itself names it, are left out.  Amounts are in
+    CAD already, so they carry no rate.
+    """
+    today = remap_sql(remap_sql("`Location`", rules.mapping("location.budgets")), rules.mapping("location.ledger"))
+    kept = finished.where(~F.col("Location").eqNullSafe(excluded_location)).withColumn("Location", F.expr(today))
+    return (kept.withColumn("FXRate", F.lit(None).cast(RATE)).withColumn("Pillar", pillar("Location", rules))
+            .select(*BUDGET_ACTUAL_COLUMNS))
+
+
 def budget_commodity(budget_wide: DataFrame, entity_records: DataFrame, rules: Rules) -> DataFrame:
     """Long budget rows with the commodity named from the sheet's account label."""
     rows = budget_rows(budget_wide, entity_records, rules)

@@ -7,7 +7,7 @@ id (``max_by`` on the page), which combines partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import capitals, local_wall_clock, week_monday
@@ -81,6 +81,34 @@ def silver_time_groups_jobcodes(refs: DataFrame) -> DataFrame:
                     F.col("organisation").alias("corp"), short.alias("corp_short")))
 
 
+def double_counted_hours(timesheets: DataFrame) -> DataFrame:
+    """Days on which timesheets of one worker overlap, with the hours counted more than once.
+
+    A timesheet is cut at midnight into pieces of one local day.  A piece covers what lies
+    after the latest end so far, so each worker's day is gone through once, in order.
+    """
+    def seconds(time: str) -> Column:
+        return F.hour(time) * 3600 + F.minute(time) * 60 + F.expr(f"extract(SECOND FROM `{time}`)")
+
+    first, last = F.to_date("start"), F.to_date("end")
+    pieces = (timesheets.where(F.col("end") > F.col("start"))
+              .select("corp", "user_id", "start", "end", F.explode(F.sequence(first, last)).alias("day"))
+              .select("corp", "user_id", "day", F.when(first == F.col("day"), seconds("start")).otherwise(0).alias("from"),
+                      F.when(last == F.col("day"), seconds("end")).otherwise(86400).alias("to"))
+              .where(F.col("to") > F.col("from"))
+              .groupBy("corp", "user_id", "day", "from", "to").agg(F.count(F.lit(1)).alias("n")))
+    before = (Window.partitionBy("corp", "user_id", "day").orderBy("from", "to")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.coalesce(F.max("to").over(before), F.lit(0))
+    fresh = pieces.withColumn("new", F.greatest(F.col("to") - F.greatest("from", reached), F.lit(0)))
+    logged, covered = F.sum((F.col("to") - F.col("from")) * F.col("n")), F.sum("new")
+    return (fresh.groupBy("corp", "user_id", "day").agg(logged.alias("logged"), covered.alias("covered"))
+            .where(F.col("logged") > F.col("covered"))
+            .select("corp", "user_id", "day", *[(seconds.cast("double") / 3600).alias(name) for name, seconds in (
+                ("LoggedHours", F.col("logged")), ("CoveredHours", F.col("covered")),
+                ("DoubleHours", F.col("logged") - F.col("covered")))]))
+
+
 def replace_weeks(store: DataFrame, batch: DataFrame, week: str = "weekof") -> DataFrame:
     """Stored rows of weeks the batch does not touch, plus every batch row.
 

@@ -104,6 +104,12 @@ def current_aging(lk: Lake, report_date: dt.date) -> DataFrame:
     return reports.aging_detail(reports.current_bodies(slices, reports.select_slices(slices)), lk.rules, report_date)
 
 
+def backdated_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that changed in a quarter between its last two report fetches."""
+    lk = Lake(spark, root)
+    return reports.changes_between_fetches(lk.table("report_slices"), lk.rules)
+
+
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows per expected corp and source, with sources a corp has no data for."""
     lk = Lake(spark, root)

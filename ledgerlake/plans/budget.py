@@ -31,6 +31,12 @@ def budget_long(spark: SparkSession, root: str) -> DataFrame:
     return BudgetLake(spark, root).budget_long
 
 
+def legacy_budget(spark: SparkSession, root: str, year: int = 2025, excluded_location: str = "Shop") -> DataFrame:
+    """An earlier year's finished budget by today's locations."""
+    lk = BudgetLake(spark, root)
+    return budget.restated_budget(lk.budget_long.where(F.col("FiscalYear") == year), lk.rules, excluded_location)
+
+
 def budget_commodity(spark: SparkSession, root: str) -> DataFrame:
     """Long budget rows with the commodity of their account label."""
     lk = BudgetLake(spark, root)

@@ -19,6 +19,11 @@ def silver_timesheets(spark: SparkSession, root: str) -> DataFrame:
     return timesheets.silver_timesheets(Lake(spark, root).table("timesheet_rows"))
 
 
+def double_counted_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours that overlapping timesheets of one worker count more than once, per day."""
+    return timesheets.double_counted_hours(silver_timesheets(spark, root))
+
+
 def silver_time_users(spark: SparkSession, root: str) -> DataFrame:
     """Time-tracking users with full names and prefixed ids."""
     return timesheets.silver_time_users(Lake(spark, root).table("time_refs"))
