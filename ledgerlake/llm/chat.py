@@ -18,8 +18,6 @@ START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
 #: Control strings of common chat templates are an opener, then one of these.
 _REST = r"(\||/?s>|/?INST\])"
 _OPENER = r"([<\[])"
-#: Reach of the longest branch, as a power of two; messages in a reply cycle never end.
-MOST_DOUBLINGS = 40
 
 
 def escaped(text: Column) -> Column:
@@ -36,14 +34,21 @@ def unescaped(text: Column) -> Column:
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Root and branch score of each message, and its ancestor 1, 2, 4, ... steps up."""
+    """Root and branch score of each message, and its ancestor 1, 2, 4, ... steps up.
+
+    Each step brings messages to their root.  When one brings none, all that still climb are in
+    a reply cycle or below one, and never end.
+    """
     nodes = stored(messages.select("id", F.col("parent").alias("up"), F.col("id").alias("root"),
                                    F.coalesce("score", F.lit(0.0)).cast("double").alias("total")))
     steps: list[DataFrame] = []
-    while len(steps) < MOST_DOUBLINGS:
+    before = None
+    while True:
         climbing = nodes.filter(F.col("up").isNotNull())
-        if climbing.isEmpty():
+        left = climbing.count()
+        if left in (0, before):
             break
+        before = left
         above = nodes.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("root").alias("above_root"),
                              F.col("total").alias("above_total"))
         moved = climbing.join(above, "up", "left")

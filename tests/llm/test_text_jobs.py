@@ -179,7 +179,7 @@ def test_nearest_reaches_brute_force(spark):
     odd = [(9_001, None), (9_002, [0.0] * 16), (9_003, [float("nan")] * 16), (9_004, [None] * 16)]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<double>")
     got: dict[int, list] = {}
-    for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, exact_below=0, depth=4).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, depth=4).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
     hits = 0
     for query in range(0, 3_000, 20):
