@@ -116,13 +116,14 @@ def _best_of_leaf(block: list[tuple[int, np.ndarray]], ids: np.ndarray, vectors:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 16, depth: int = 6,
-            share: float = 0.08, sample: int = 20_000, exact_below: int = 4_000) -> DataFrame:
+            share: float = 0.08, sample: int = 20_000, leaf: int = 50) -> DataFrame:
     """The `k` nearest found for each query: query_id, rank, vec_id, score.
 
     `vectors` has vec_id and embedding, all of one length; rows that are not `usable` or
     have no id take no part. Nearness is the inner product in double precision, ties go to
     the smaller vec_id, and a query does not find its own id. A query sees `share` of all
-    leaves of the forest; with fewer than `exact_below` vectors it sees them all. Equal
+    leaves of the forest. Trees have up to `depth` levels, as many as leave `leaf` vectors in
+    a leaf, and are fitted on about `sample` vectors. Equal
     vectors are compared once: of each kind, as many ids as could be among the nearest stay
     in the index, and equal queries share one search.
     """
@@ -133,9 +134,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 16,
     asked = stored(rows.filter("is_query").select("vec_id", "embedding").distinct())
     kinds = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
     count = index.count()
-    fitted = index.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()
-    if count < exact_below:
-        trees, depth = 1, 0
+    lowest = F.lit(True) if count <= sample else F.xxhash64("vec_id") < int(2.0 ** 64 * sample / count - 2.0 ** 63)
+    fitted = index.filter(lowest).orderBy("vec_id").select("embedding").toPandas()
+    depth = min(depth, max(0, int(math.log2(max(count, 1) / leaf))))
     forest = fit_forest(_matrix(fitted["embedding"]), trees, depth)
     seen = max(1, math.ceil(share * trees * 2 ** depth))
     blocks = max(1, math.ceil(kinds.count() * seen / (trees * 2 ** depth) / QUERY_BLOCK))
