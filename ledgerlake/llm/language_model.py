@@ -85,11 +85,24 @@ class Vocabulary:
         return at, classes
 
 
+def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """Words (word, n) above the lowest count that at most `most` words exceed, the first by count.
+
+    Words are first counted by the size of their count, in a few thousand steps, so that tasks
+    send these words alone to the driver. Words of one step stay together.
+    """
+    step = F.floor(F.log2("n") * 64)
+    sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).toPandas().sort_values("step", ascending=False)
+    kept = sizes["step"][sizes["words"].cumsum() <= most]
+    top = counts.filter(step >= int(kept.min()) if len(kept) else F.lit(False)).toPandas()
+    return top.assign(word=top["word"].map(bytes)).sort_values(["n", "word"], ascending=[False, True])
+
+
 def build_vocabulary(counts: DataFrame, frequent: int = 200_000, own: int = 256, shared: int = 128) -> Vocabulary:
-    """Classes and the `frequent` most frequent words; the size of both is fixed."""
+    """Classes and up to `frequent` of the most frequent words."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    words, numbers = [bytes(w) for w in top["word"]], top["n"].to_numpy(dtype=np.int64)
+    top = most_frequent(counts, frequent)
+    words, numbers = top["word"].tolist(), top["n"].to_numpy(dtype=np.int64)
     own = min(own, len(words))
     tails = {}  # two bytes, so at most 65,792 of them
     for tail, n, v in counts.groupBy(F.expr("substring(word, -2, 2)")).agg(F.sum("n"), F.count("*")).collect():
@@ -199,6 +212,22 @@ def _documents(vocabulary: Vocabulary, texts: list, size: int = 200) -> Iterator
         yield words, at, classes, LogBilinear.contexts(classes, starts, edge), starts
 
 
+#: Tasks that average the models of all others before the driver averages theirs.
+AVERAGING_TASKS = 16
+TRAINED = "task int, seen long, parameters binary"
+
+
+def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for all trained models: their average, weighted by the tokens seen."""
+    task, seen, total = 0, 0, 0.0
+    for batch in batches:
+        for task, n, parameters in zip(batch["task"], batch["seen"], batch["parameters"]):
+            total = total + n * np.frombuffer(parameters, dtype=np.float32).astype(np.float64)
+            seen += n
+    if seen:
+        yield pd.DataFrame({"task": [task], "seen": [seen], "parameters": [(total / seen).astype(np.float32).tobytes()]})
+
+
 def train_model(texts: DataFrame, vocabulary: Vocabulary, parts: int = 2) -> LogBilinear:
     """Train on all texts (column text), a part of them at a time.
 
@@ -218,12 +247,12 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, parts: int = 2) -> Log
                     seen += len(classes)
             if seen:
                 flat = np.concatenate([p.ravel() for p in model.parameters])
-                yield pd.DataFrame({"seen": [seen], "parameters": [flat.tobytes()]})
+                yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "seen": [seen], "parameters": [flat.tobytes()]})
 
-        got = (texts.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).select("text")
-               .mapInPandas(learn, "seen long, parameters binary").toPandas())
-        if len(got):
-            flat = np.average([np.frombuffer(p, dtype=np.float32) for p in got["parameters"]], axis=0, weights=got["seen"])
+        got = (texts.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).select("text").mapInPandas(learn, TRAINED)
+               .repartition(AVERAGING_TASKS, "task").sortWithinPartitions("task").mapInPandas(average, TRAINED).toPandas())
+        for averaged in average(iter([got])):
+            flat = np.frombuffer(averaged["parameters"][0], dtype=np.float32)
             ends = np.cumsum([p.size for p in model.parameters])[:-1]
             model.parameters = [x.reshape(p.shape).astype(np.float32) for x, p in zip(np.split(flat, ends), model.parameters)]
     return model
