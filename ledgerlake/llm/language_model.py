@@ -152,28 +152,46 @@ class LogBilinear:
         """
         of_context, predicted, bias, position = self.parameters
         log_noise = np.log(ratio * self.noise).astype(np.float32)
-        width, count = predicted.shape[1], len(predicted)
-        columns = np.arange(width)
+        count, width = predicted.shape
+        chances = np.cumsum(self.noise)
 
         def summed(at: np.ndarray, values: np.ndarray) -> np.ndarray:
-            cells = (at[:, None] * width + columns).ravel()
-            return np.bincount(cells, values.ravel(), count * width).reshape(count, width)
+            """Sums of the rows of `values` by class; short keys are sorted in linear time."""
+            order = np.argsort(at.astype(np.int16 if count < 1 << 15 else np.int64), kind="stable")
+            keys = at[order]
+            starts = np.flatnonzero(np.diff(keys, prepend=-1))
+            total = np.zeros((count, width), dtype=np.float32)
+            total[keys[starts]] = np.add.reduceat(values[order], starts, axis=0)
+            return total
+
+        def missed(score: np.ndarray) -> np.ndarray:
+            """1 - sigmoid of the scores, in their place."""
+            np.exp(np.minimum(score, 30, out=score), out=score)
+            score += 1
+            return np.reciprocal(score, out=score)
 
         for start in range(0, len(classes), batch):
             before, target = contexts[start:start + batch], classes[start:start + batch]
-            noise = random.choice(count, drawn, p=self.noise)
-            vectors, wanted = [of_context[before[:, i]] for i in range(CONTEXT)], predicted[target]
-            hidden = sum(vector * weight for vector, weight in zip(vectors, position))
-            score = np.einsum("ij,ij->i", hidden, wanted) + bias[target] - log_noise[target]
-            right = 1 / (1 + np.exp(np.clip(score, -30, 30)))
-            score = hidden @ predicted[noise].T + bias[noise] - log_noise[noise]
-            wrong = (-ratio / drawn) / (1 + np.exp(np.clip(-score, -30, 30)))
-            back = right[:, None] * wanted + wrong @ predicted[noise]
-            to_predicted = summed(target, right[:, None] * hidden)
-            np.add.at(to_predicted, noise, wrong.T @ hidden)
-            to_bias = np.bincount(target, right, count) + np.bincount(noise, wrong.sum(axis=0), count)
-            to_context = sum(summed(before[:, i], back * position[i]) for i in range(CONTEXT))
+            noise = np.minimum(np.searchsorted(chances, random.random(drawn), side="right"), count - 1)
+            vectors, wanted, against = [of_context[before[:, i]] for i in range(CONTEXT)], predicted[target], predicted[noise]
+            hidden = vectors[0] * position[0]
+            for i in range(1, CONTEXT):
+                hidden += vectors[i] * position[i]
+            right = missed(np.einsum("ij,ij->i", hidden, wanted) + (bias - log_noise)[target])
+            wrong = hidden @ -against.T
+            wrong += (log_noise - bias)[noise]
+            wrong = missed(wrong)
+            wrong *= -ratio / drawn
+            wanted *= right[:, None]
+            back = wrong @ against
+            back += wanted
             to_position = np.stack([np.einsum("ij,ij->j", back, vector) for vector in vectors])
+            to_context = sum(summed(before[:, i], back) * position[i] for i in range(CONTEXT))
+            to_bias = np.bincount(target, right, count) + np.bincount(noise, wrong.sum(axis=0), count)
+            hidden_of_noise = wrong.T @ hidden
+            hidden *= right[:, None]
+            to_predicted = summed(target, hidden)
+            np.add.at(to_predicted, noise, hidden_of_noise)
             for value, gradient, square in zip(self.parameters, (to_context, to_predicted, to_bias, to_position), squares):
                 gradient = (gradient / len(target)).astype(np.float32)
                 square += gradient ** 2
