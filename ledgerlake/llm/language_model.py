@@ -16,6 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +36,21 @@ def tokens(text: str | None) -> list[bytes]:
 
 def count_words(texts: DataFrame) -> DataFrame:
     """word and its count n over all texts; tasks sum what they read before the shuffle."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
+                                          names=["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 counts.update(tokens(text))
             if len(counts) > _FLUSH:
-                yield pd.DataFrame(counts.items(), columns=["word", "n"])
+                yield rows(counts)
                 counts.clear()
-        yield pd.DataFrame(counts.items(), columns=["word", "n"])
+        yield rows(counts)
 
-    return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -80,8 +85,9 @@ class Vocabulary:
         """Position among the frequent words (-1: not one of them) and class of each word."""
         at = np.fromiter(map(self.position.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         classes = self.class_at[at] if len(self.words) else np.zeros(len(words), dtype=np.int64)
-        for i in np.flatnonzero(at < 0):
-            classes[i] = self.ending(words[i])
+        rare = np.flatnonzero(at < 0)
+        endings = [words[i][-2:] for i in rare.tolist()]
+        classes[rare] = np.fromiter(map(self.endings.get, endings, repeat(self.own)), dtype=np.int64, count=len(rare))
         return at, classes
 
 
@@ -153,47 +159,46 @@ class LogBilinear:
         of_context, predicted, bias, position = self.parameters
         log_noise = np.log(ratio * self.noise).astype(np.float32)
         count, width = predicted.shape
-        chances = np.cumsum(self.noise)
+        chances, keys = np.cumsum(self.noise), np.int16 if count < 1 << 15 else np.int64
+        scores = np.empty((batch, drawn), dtype=np.float32)
 
         def summed(at: np.ndarray, values: np.ndarray) -> np.ndarray:
             """Sums of the rows of `values` by class; short keys are sorted in linear time."""
-            order = np.argsort(at.astype(np.int16 if count < 1 << 15 else np.int64), kind="stable")
-            keys = at[order]
-            starts = np.flatnonzero(np.diff(keys, prepend=-1))
-            total = np.zeros((count, width), dtype=np.float32)
-            total[keys[starts]] = np.add.reduceat(values[order], starts, axis=0)
+            order = np.argsort(at.astype(keys), kind="stable")
+            ordered = at[order]
+            starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+            total = np.zeros((count, values.shape[1]), dtype=np.float32)
+            total[ordered[starts]] = np.add.reduceat(values.take(order, axis=0), starts, axis=0)
             return total
 
         def missed(score: np.ndarray) -> np.ndarray:
-            """1 - sigmoid of the scores, in their place."""
-            np.exp(np.minimum(score, 30, out=score), out=score)
+            """1 - sigmoid of the scores, in their place; where the exponential is infinite it is 0."""
+            np.exp(score, out=score)
             score += 1
             return np.reciprocal(score, out=score)
 
         for start in range(0, len(classes), batch):
             before, target = contexts[start:start + batch], classes[start:start + batch]
             noise = np.minimum(np.searchsorted(chances, random.random(drawn), side="right"), count - 1)
-            vectors, wanted, against = [of_context[before[:, i]] for i in range(CONTEXT)], predicted[target], predicted[noise]
-            hidden = vectors[0] * position[0]
-            for i in range(1, CONTEXT):
-                hidden += vectors[i] * position[i]
-            right = missed(np.einsum("ij,ij->i", hidden, wanted) + (bias - log_noise)[target])
-            wrong = hidden @ -against.T
-            wrong += (log_noise - bias)[noise]
-            wrong = missed(wrong)
+            # Biases are a last column, whose context vector is 1.
+            outputs = np.column_stack([predicted, bias - log_noise])
+            vectors = [of_context.take(before[:, i], axis=0) for i in range(CONTEXT)]
+            hidden = np.ones((len(target), width + 1), dtype=np.float32)
+            hidden[:, :width] = sum(vector * weight for vector, weight in zip(vectors, position))
+            wanted, against = outputs.take(target, axis=0), outputs[noise]
+            with np.errstate(over="ignore"):
+                right = missed(np.einsum("ij,ij->i", hidden, wanted))[:, None]
+                wrong = missed(np.matmul(hidden, -against.T, out=scores[:len(target)]))
             wrong *= -ratio / drawn
-            wanted *= right[:, None]
-            back = wrong @ against
-            back += wanted
-            to_position = np.stack([np.einsum("ij,ij->j", back, vector) for vector in vectors])
+            back = wrong @ against[:, :width]
+            back += right * wanted[:, :width]
             to_context = sum(summed(before[:, i], back) * position[i] for i in range(CONTEXT))
-            to_bias = np.bincount(target, right, count) + np.bincount(noise, wrong.sum(axis=0), count)
-            hidden_of_noise = wrong.T @ hidden
-            hidden *= right[:, None]
-            to_predicted = summed(target, hidden)
-            np.add.at(to_predicted, noise, hidden_of_noise)
-            for value, gradient, square in zip(self.parameters, (to_context, to_predicted, to_bias, to_position), squares):
-                gradient = (gradient / len(target)).astype(np.float32)
+            to_position = np.stack([np.einsum("ij,ij->j", back, vector) for vector in vectors])
+            to_outputs = summed(target, right * hidden)
+            np.add.at(to_outputs, noise, wrong.T @ hidden)
+            gradients = (to_context, to_outputs[:, :width], to_outputs[:, width], to_position)
+            for value, gradient, square in zip(self.parameters, gradients, squares):
+                gradient = gradient / np.float32(len(target))
                 square += gradient ** 2
                 value += rate * gradient / np.sqrt(square + 1e-10)
 
@@ -286,32 +291,34 @@ def score_documents(documents: DataFrame, counts: DataFrame, vocabulary: Vocabul
     the model. Tasks know the counts of frequent words; each other word of a document is
     joined with its count. Null texts are empty and have one token, the end.
     """
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["row", "doc_id", "word", "n_tokens", "n_known", "log_counts", "log_model"]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = vocabulary.prepared(), TaskContext.get().partitionId() << 33
         log_total = np.log10(known.class_total)
         for batch in batches:
             done = 0
-            for words, at, classes, contexts, starts in _documents(known, batch["text"].tolist()):
+            for words, at, classes, contexts, starts in _documents(known, batch["text"].to_pylist()):
                 frequent, own, count = at >= 0, classes < known.own, len(starts)
                 logs = np.where(frequent, known.log_at[at] if len(known.words) else 0.0, 0.0)
                 shares = model.log10(contexts, classes) - log_total[classes] - np.where(own, logs, 0.0)
                 rows = np.arange(row, row + count)
-                # A name that no word can have spreads the documents' rows over the join's tasks.
-                yield pd.DataFrame({
-                    "row": rows, "doc_id": batch["doc_id"].iloc[done:done + count].to_numpy(),
-                    "word": [b" %d" % x for x in rows], "n_tokens": np.diff(np.append(starts, len(words))),
-                    "n_known": np.add.reduceat(frequent.astype(np.int64), starts),
-                    "log_counts": np.add.reduceat(logs, starts), "log_model": np.add.reduceat(shares, starts)})
                 rare = np.flatnonzero(~frequent)
-                yield pd.DataFrame({
-                    "row": row + np.searchsorted(starts, rare, side="right") - 1, "doc_id": None,
-                    "word": [words[i] for i in rare], "n_tokens": 0, "n_known": 0, "log_counts": 0.0, "log_model": 0.0})
+                # A name that no word can have spreads the documents' rows over the join's tasks.
+                named = [b" %d" % x for x in rows] + [words[i] for i in rare.tolist()]
+                sums = [np.diff(np.append(starts, len(words))), np.add.reduceat(frequent.astype(np.int64), starts),
+                        np.add.reduceat(logs, starts), np.add.reduceat(shares, starts)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.append(rows, row + np.searchsorted(starts, rare, side="right") - 1)),
+                    pa.concat_arrays([batch["doc_id"].slice(done, count), pa.nulls(len(rare), pa.int64())]),
+                    pa.array(named, pa.binary()),
+                    *(pa.array(np.append(x, np.zeros(len(rare), dtype=x.dtype))) for x in sums)], names=names)
                 row, done = row + count, done + count
 
     rare = counts.withColumnRenamed("n", "count")
     if vocabulary.words:  # the frequent words are counted already
         rare = rare.filter(F.col("count") <= int(vocabulary.counts[-1]))
-    joined = documents.select("doc_id", "text").mapInPandas(score, SCORED).join(rare, "word", "left")
+    joined = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, SCORED).join(rare, "word", "left")
     log_count = F.log10(F.coalesce("count", F.lit(0)) + 1)
     summed = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
