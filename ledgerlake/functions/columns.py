@@ -42,16 +42,6 @@ def capitals(value: str | Column) -> Column:
     return F.regexp_replace(col(value), r"[^A-Z]", "")
 
 
-def line_key(entity: str | Column, document_id: str | Column, line_id: str | Column) -> Column:
-    """``<entity initial>-<document id>-<line id>``, the line-grain transaction key."""
-    return F.concat_ws("-", F.substring(col(entity), 1, 1), col(document_id), col(line_id))
-
-
-def document_of_line_key(key: str | Column) -> Column:
-    """Recover the document id from a :func:`line_key`."""
-    return F.split_part(col(key), F.lit("-"), F.lit(2))
-
-
 # --- calendars ---------------------------------------------------------------------
 
 def fiscal_year(d: str | Column) -> Column:
@@ -143,15 +133,3 @@ def first_match(cases: Iterable[tuple[Column, Column | str]], default: Column |
 def contains_ci(text: str | Column, needle: str) -> Column:
     """Case-insensitive substring test; NULL text gives false."""
     return F.coalesce(F.lower(col(text)).contains(needle.lower()), F.lit(False))
-
-
-def money(c: Column) -> Column:
-    return c.cast(MONEY)
-
-
-def fail_if(cond: Column, message: str, value: Column) -> Column:
-    """``value``, but the job fails with ``message`` on any row where ``cond`` holds.
-
-    The check is evaluated inside the plan, so it costs no extra pass over the data.
-    """
-    return F.when(cond, F.raise_error(F.lit(message))).otherwise(value)

@@ -61,10 +61,16 @@ def run_latest_stream(spark: SparkSession, source: DataFrame, keys: list[str], o
 
 
 def _newest_base(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted base and the last epoch it covers (-1 when there is none)."""
+    """The newest compacted base and the last epoch it covers (-1 when there is none).
+
+    Only a missing folder, or one without files that a first compaction left when it ended
+    early, means that there is none. After any other error the rows would be lost.
+    """
     try:
         bases = spark.read.parquet(f"{out}/{BASE}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None, -1
     upto = bases.agg(F.max(UPTO)).first()[0]
     if upto is None:
