@@ -82,6 +82,24 @@ def test_report_files_are_pruned_by_quarter(spark, sf_mid, scratch):
     assert set(light.inputFiles()) >= {r.f for r in light.select(F.input_file_name().alias("f")).collect()}
 
 
+def test_listing_tasks_follow_quarters_not_report_files(spark, scratch):
+    # Empty bodies made up for this test: 36 reports and quarters, two of them with 40 fetches.
+    for n in range(36):
+        for fetch in range(40 if n < 2 else 1):
+            folder = (f"{scratch}/reports/report=R{n % 3}/slice_start={2000 + n}-01-01/slice_end={2000 + n}-03-31/Corp=AB/"
+                      f"fetched_at=2026-01-01 00%3A00%3A{fetch:02}/slice_id={100 * n + fetch}")
+            os.makedirs(folder)
+            with open(f"{folder}/body.txt", "w") as file:
+                file.write("{}")
+    spark.sparkContext.setJobGroup("listing", "listing of report files")
+    back = read_report_files(spark, f"{scratch}/reports")
+    spark.sparkContext.setJobGroup("reading", "reading of report files")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 36
+    assert back.count() == back.select("slice_id").distinct().count() == 34 + 80
+
+
 def test_missing_and_empty_files_give_no_rows(spark, scratch):
     for table in ("txn_documents", "entity_records"):
         assert read_landed_json(spark, f"{scratch}/none", table).isEmpty()
