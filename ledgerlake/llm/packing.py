@@ -8,90 +8,110 @@ sequences are full. Each task packs the examples it reads; nothing is shuffled.
 
 from __future__ import annotations
 
-import re
-import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-#: Words whose ids a worker keeps, about 150 bytes each.
-CACHED_WORDS = 400_000
+#: Bytes of text that are tokenized together, about.
+TEXT_BYTES = 32_000_000
+#: Words that the merge model gets at once.
+MERGED_WORDS = 10_000
 #: Examples that a task holds before it packs what it has.
 HELD_TOKENS = 2_000_000
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
-
 #: Letters and other characters that lower case and normal forms treat alike everywhere.
-_LATIN = re.compile("[!-&(-;=?-~\u00c0-\u00ff]+").fullmatch
-_RUNS = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)|([^a-z\u00df-\u00f6\u00f8-\u00ff]+)").findall
-#: Byte-level models write bytes without a visible character as the ones from U+0100 on.
-_HIDDEN = [byte for byte in range(256) if not (0x21 <= byte <= 0x7E or 0xA1 <= byte <= 0xAC or byte >= 0xAE)]
-_VISIBLE = {byte: 0x100 + at for at, byte in enumerate(_HIDDEN)}
+_LATIN = "^[!-&(-;=?-~\u00c0-\u00ff]+$"
+_LETTERS = "[a-z\u00df-\u00f6\u00f8-\u00ff]+"
 
 
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that drop white space and case.
+    """Token ids of whole texts, for byte-level tokenizers that drop white space and case and
+    mark the last token of each word.
 
-    Such a tokenizer never joins characters across white space, so each distinct word is
-    encoded once and its ids are kept for the next text that has it. It also splits letters
-    from other characters, so the runs of letters in a Latin word, in lower case, go to the
-    merge model directly. Any other word takes the tokenizer's own way.
+    Such a tokenizer never joins characters across white space, so each distinct word of many
+    texts is encoded once. It also splits letters from other characters, so the runs of letters
+    in Latin words, in lower case, go to the merge model together, each distinct run once. Any
+    other word takes the tokenizer's own way.
     """
 
-    def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.model._resize_cache(0)  # words are kept here
-        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
-        self._known: dict[bytes, bytes] = {}  # words since the last change of generations
-        self._older: dict[bytes, bytes] = {}  # those of the generation before
-        self._other: dict[str, bytes] = {}
-        self._limit = cached_words
-
-    def ids(self, text: str | None) -> bytes:
-        """Little-endian unsigned 32-bit ids of a text; a null text has none."""
-        if len(self._known) > self._limit // 2:  # words in use move on, the others go
-            self._known, self._older = {}, self._known
-        words = (text or "").encode("utf-8", "replace").split()
-        found = list(map(self._known.get, words))
-        if None in found:
-            for word in {word for word, ids in zip(words, found) if ids is None}:
-                self._known[word] = self._older.get(word) or self._new_word(word.decode())
-            found = map(self._known.__getitem__, words)
-        return b"".join(found)
-
-    def _new_word(self, word: str) -> bytes:
-        if not _LATIN(word):
-            return _packed(self._encode(word, add_special_tokens=False).ids)
-        ids = b""
-        for letters, others in _RUNS(word.lower()):
-            if letters:
-                ids += _packed([token.id for token in self._merge(letters.encode().decode("latin-1").translate(_VISIBLE))])
-            else:
-                if others not in self._other:
-                    if len(self._other) > self._limit:
-                        self._other.clear()
-                    self._other[others] = _packed(self._encode(others, add_special_tokens=False).ids)
-                ids += self._other[others]
-        return ids
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.model._resize_cache(0)  # no word comes twice
+        suffix = self._tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("the tokenizer's model has no end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id for token, id in vocabulary.items() if token.endswith(suffix)]] = True
+        self._merges = Tokenizer(self._tokenizer.model)
+        self._merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each has; null texts have none."""
+        return _joined(pc.ascii_split_whitespace(pc.fill_null(texts, "")), self._words)
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        apart = pc.replace_substring_regex(pc.utf8_lower(words), f"({_LETTERS})", r" \1 ")
+        latin = pc.match_substring_regex(words, _LATIN)
+        return _joined(pc.ascii_split_whitespace(pc.if_else(latin, apart, words)), self._runs)
+
+    def _runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        letters = pc.match_substring_regex(runs, f"^{_LETTERS}$")
+        merged, others = runs.filter(letters).to_pylist(), runs.filter(pc.invert(letters)).to_pylist()
+        ids = [np.empty(0, "<u4")]
+        for at in range(0, len(merged), MERGED_WORDS):
+            some = " ".join(merged[at:at + MERGED_WORDS])
+            ids.append(np.array(self._merges.encode_batch_fast([some], add_special_tokens=False)[0].ids, "<u4"))
+        counts = [np.diff(np.flatnonzero(self._ends_word[np.concatenate(ids)]), prepend=-1)]
+        for other in others:
+            found = self._tokenizer.encode(other, add_special_tokens=False).ids
+            ids.append(np.array(found, "<u4"))
+            counts.append(np.array([len(found)]))
+        first = letters.to_numpy(zero_copy_only=False)
+        place = np.where(first, np.cumsum(first), len(merged) + np.cumsum(~first)) - 1
+        return _taken(np.concatenate(ids), np.concatenate(counts), place)
+
+
+def _joined(parts: pa.ListArray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists of strings and how many each list has; `encode` gets each string once."""
+    strings = parts.flatten().dictionary_encode()
+    chosen = strings.indices.to_numpy()
+    ids, counts = encode(strings.dictionary)
+    ends = np.concatenate([[0], np.cumsum(counts[chosen])])
+    return _taken(ids, counts, chosen)[0], np.diff(ends[parts.offsets.to_numpy()])
+
+
+def _taken(ids: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of ids in groups of `counts`, the groups `chosen` in that order, and their counts."""
+    taken = counts[chosen]
+    shift = (np.cumsum(counts) - counts)[chosen] - (np.cumsum(taken) - taken)
+    return ids[np.arange(taken.sum()) + np.repeat(shift, taken)], taken
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str, cached_words: int) -> WordTokenizer:
-    """One tokenizer for each Python worker: the next task starts with the words of the last."""
-    return WordTokenizer(definition, cached_words)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for each Python worker."""
+    return WordTokenizer(definition)
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about TEXT_BYTES of text."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+    cuts = [0, *np.flatnonzero(np.diff(size // TEXT_BYTES)) + 1, len(size)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
 
 
 class Packer:
@@ -164,31 +184,34 @@ class Packer:
         while last and self.held:
             self.fill(1 << (self.held.bit_length() - 1))
 
-    def result(self) -> pd.DataFrame:
+    def result(self) -> pa.RecordBatch:
         rows, self.rows = self.rows, []
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+        columns = [column.split() for column in PIECES.split(", ")]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([row[at] for row in rows], pa.binary() if kind == "binary" else pa.int64())
+             for at, (_, kind) in enumerate(columns)], [name for name, _ in columns])
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end: int, capacity: int = 4096,
-                   max_segments: int = 512, max_loss: int = 4096,
-                   cached_words: int = CACHED_WORDS) -> DataFrame:
+                   max_segments: int = 512, max_loss: int = 4096) -> DataFrame:
     """Pieces of `documents` (doc_id, text), each with its place in a sequence and its ids.
 
     A document is its text's ids by the word tokenizer in the file `tokenizer`, then `end`;
     a null or empty text is `end` alone. Every id lies in one piece, repeated rows are packed
     as often as they occur, and a null doc_id stays null. Sequences are full but for the last
     few of a task, whose sizes are powers of two. Sequence ids are unique over all tasks.
-    Workers with memory to spare tokenize faster with more `cached_words`.
     """
     closing = np.array([end], dtype="<u4").tobytes()
     definition = Path(tokenizer).read_text(encoding="utf-8")  # executors need not have the file
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_tokenizer(definition, cached_words)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_tokenizer(definition)
         packer = Packer(TaskContext.get().partitionId() << 33, capacity, max_segments, max_loss)
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                packer.add(None if pd.isna(doc_id) else int(doc_id), words.ids(text) + closing)
+        for rows in (rows for batch in batches for rows in _portions(batch)):
+            ids, counts = words.ids(rows["text"])
+            ends = np.cumsum(counts)
+            for doc_id, start, stop in zip(rows["doc_id"].to_pylist(), ends - counts, ends):
+                packer.add(doc_id, ids[start:stop].tobytes() + closing)
                 if packer.held >= HELD_TOKENS:
                     packer.pack(last=False)
                 if len(packer.rows) >= 5_000:
@@ -196,4 +219,4 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int, capacity: int
         packer.pack(last=True)
         yield packer.result()
 
-    return documents.select("doc_id", "text").mapInPandas(pack, PIECES)
+    return documents.select("doc_id", "text").mapInArrow(pack, PIECES)

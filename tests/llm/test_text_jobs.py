@@ -8,8 +8,10 @@ import math
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -191,6 +193,24 @@ def test_nearest_reaches_brute_force(spark):
     assert copies and copies == list(range(100, 100 + len(copies)))  # ties go to the smaller ids
 
 
+def test_letters_of_many_texts_are_tokenized_once():
+    class Watched(packing.WordTokenizer):
+        seen: list[str] = []
+
+        def _runs(self, runs):
+            self.seen.extend(runs.to_pylist())
+            return super()._runs(runs)
+
+    path = tokenizer_file("word_bpe_49k.json")
+    # Texts made up for this test.
+    texts = ["River, river; RIVER2 \u00c9cole", None, "", " the river\tdon't a\u00d7b 2024-05-06 ", "\u4f60\u597d e\u0301 <|endoftext|> river"] * 3
+    ids, counts = Watched(Path(path).read_text(encoding="utf-8")).ids(pa.array(texts))
+    plain = Tokenizer.from_file(path)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == [
+        plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert Watched.seen.count("river") == 1 and len(set(Watched.seen)) == len(Watched.seen)
+
+
 def test_packing_places_every_token_once(spark, odd_documents):
     path = tokenizer_file("word_bpe_49k.json")
     pieces = packing.pack_documents(odd_documents, path, end=2, capacity=256).toPandas()
